@@ -1,0 +1,197 @@
+"""Training rows packed into NumPy blocks, for learners that pass over them many times.
+
+The blocks are a table in the shared folder that executors cache, so a lost executor costs one
+re-read. A pass measures every block where it lies and adds the measurements up.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
+from typing import Any
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from clickcast.runtime import shared_folder
+from clickcast.sources.files import Files
+
+Block = dict[str, Any]
+Merge = Callable[[Sequence[Any]], Any]
+
+ROWS_PER_BLOCK = 1 << 17
+# The most measurements that one task, or the application itself, adds up at a time.
+FAN_IN = 64
+
+# Rewriting the table costs about as much as replaying one update this many times, plus the
+# start-up of a job, which is worth this many replayed rows per task.
+_REWRITE_REPLAYS = 6
+_REWRITE_START_ROWS = 1_500_000
+# A replay has a fixed cost too, however few rows a task holds.
+_REPLAY_START_ROWS = 2_500
+
+_MESSAGES = "key int, payload binary"
+# Blocks are large and opaque, so dictionaries and statistics are of no use.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
+
+def add_up(parts: Sequence[tuple]) -> tuple:
+    """Merge measurements that are tuples of numbers or arrays."""
+    return tuple(sum(values) for values in zip(*parts))
+
+
+def _message(key: int, content: Any) -> pa.RecordBatch:
+    payload = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch([pa.array([key], pa.int32()), pa.array([payload])], ["key", "payload"])
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
+def _merged(parts: Iterator[Any], merge: Merge, at_once: int) -> Any | None:
+    """Merge a stream of measurements while holding only a few. None if there are none."""
+    result = list(islice(parts, 1))
+    while more := list(islice(parts, at_once)):
+        result = [merge(result + more)]
+    return result[0] if result else None
+
+
+def _merge_in_tasks(
+    messages: DataFrame,
+    merge: Merge,
+    send: Callable[[Any], Iterable[tuple[int, Any]]],
+    measure: Callable[[Any], Any] | None = None,
+) -> DataFrame:
+    """Merge what each task holds, after measuring it if asked, and send out keyed results."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if measure:
+            result = _merged(map(measure, _contents(batches)), merge, at_once=1)
+        else:
+            result = _merged(_contents(batches), merge, at_once=FAN_IN)
+        if result is not None:
+            for key, content in send(result):
+                yield _message(key, content)
+
+    return messages.mapInArrow(run, _MESSAGES)
+
+
+def _to_parent(result: Any) -> list[tuple[int, Any]]:
+    return [(TaskContext.get().partitionId() // FAN_IN, result)]
+
+
+class RowBlocks:
+    """Rows packed by `pack`, which makes a dict of arrays with one `label` per row."""
+
+    def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Block]):
+        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = []
+            for batch in batches:
+                waiting.append(batch)
+                if sum(map(len, waiting)) >= ROWS_PER_BLOCK:
+                    yield _message(0, pack(pa.concat_batches(waiting)))
+                    waiting = []
+            if waiting:
+                yield _message(0, pack(pa.concat_batches(waiting)))
+
+        self.spark = rows.sparkSession
+        self._files = Files(self.spark)
+        self._table: DataFrame | None = None
+        self._store(rows.mapInArrow(pack_all, _MESSAGES))
+        counted = self.total(lambda block: (len(block["label"]),))
+        if counted is None:
+            self.close()
+            raise ValueError("there are no rows to train on")
+        (self.n_rows,) = counted
+
+    def __enter__(self) -> RowBlocks:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        if self._table is not None:
+            self._table.unpersist()
+            self._files.discard(self._folder)
+            self._table = None
+
+    def update(self, step: Callable[[Block], None]) -> None:
+        """Change every block in place, as far as later passes can tell.
+
+        Passes replay the step on the fly until that has cost more than rewriting the table.
+        """
+        self._steps.append(step)
+
+    def total(self, measure: Callable[[Block], Any], merge: Merge = add_up) -> Any:
+        """Measure every block and return the merged result, whose size must be bounded."""
+        messages = _merge_in_tasks(self._current(), merge, _to_parent, self._replaying(measure))
+        n_tasks = self._n_tasks
+        while n_tasks > FAN_IN:
+            n_tasks = -(-n_tasks // FAN_IN)
+            messages = _merge_in_tasks(messages.repartitionById(n_tasks, "key"), merge, _to_parent)
+        return _merged(_contents(messages.toArrow().to_batches()), merge, FAN_IN)
+
+    def total_by_shard(
+        self,
+        measure: Callable[[Block], Any],
+        merge: Merge,
+        split: Callable[[Any], Iterable[Any]],
+        n_shards: int,
+        finish: Callable[[Any], Any],
+    ) -> list[Any]:
+        """For measurements too large for one place: the finished result of each shard.
+
+        Tasks `split` what they measured into shards, a shuffle brings the pieces of a shard
+        together, and `finish` reduces each merged shard to something small.
+        """
+        pieces = _merge_in_tasks(
+            self._current(), merge, lambda whole: enumerate(split(whole)), self._replaying(measure)
+        )
+        results = _merge_in_tasks(
+            pieces.repartitionById(n_shards, "key"), merge, lambda shard: [(0, finish(shard))]
+        )
+        return list(_contents(results.toArrow().to_batches()))
+
+    def _replaying(self, then: Callable[[Block], Any]) -> Callable[[Block], Any]:
+        steps = tuple(self._steps)
+
+        def replay(block: Block) -> Any:
+            for step in steps:
+                step(block)
+            return then(block)
+
+        return replay
+
+    def _current(self) -> DataFrame:
+        """The table for the next pass, rewritten first if the updates have grown too costly."""
+        if self._steps:
+            rows_per_task = self.n_rows / self._n_tasks
+            self._replayed_rows += len(self._steps) * (rows_per_task + _REPLAY_START_ROWS)
+            if self._replayed_rows > _REWRITE_START_ROWS + _REWRITE_REPLAYS * rows_per_task:
+                rewrite = self._replaying(lambda block: _message(0, block))
+                self._store(
+                    self._table.mapInArrow(lambda old: map(rewrite, _contents(old)), _MESSAGES)
+                )
+        return self._table
+
+    def _store(self, blocks: DataFrame) -> None:
+        folder = self._files.make_folder(f"{shared_folder(self.spark)}/blocks")
+        try:
+            blocks.write.options(**_WRITE_OPTIONS).mode("append").parquet(folder)
+        except BaseException:
+            self._files.discard(folder)
+            raise
+        self.close()
+        self._folder = folder
+        self._table = self.spark.read.schema(_MESSAGES).parquet(folder).persist()
+        self._n_tasks = self._table.rdd.getNumPartitions()
+        self._steps: list[Callable[[Block], None]] = []
+        self._replayed_rows = 0.0
