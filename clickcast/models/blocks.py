@@ -1,11 +1,12 @@
 """Training rows packed into NumPy blocks, for learners that pass over them many times.
 
 The blocks are a table in the shared folder that executors cache, so a lost executor costs one
-re-read. A pass measures every block where it lies and adds the measurements up.
+re-read. A pass measures every block where it lies and merges the measurements.
 """
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
@@ -14,26 +15,28 @@ from typing import Any
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
-from clickcast.runtime import shared_folder
-from clickcast.sources.files import Files
+from clickcast.sources.scratch import ScratchTable
 
 Block = dict[str, Any]
 Merge = Callable[[Sequence[Any]], Any]
 
 ROWS_PER_BLOCK = 1 << 17
-# The most measurements that one task, or the application itself, adds up at a time.
+# The most measurements that one task, or the application itself, merges at a time.
 FAN_IN = 64
 
 # Rewriting the table costs about as much as replaying one update this many times, plus the
 # start-up of a job, which is worth this many replayed rows per task.
-_REWRITE_REPLAYS = 6
-_REWRITE_START_ROWS = 1_500_000
+_REWRITE_REPLAYS = 5
+_REWRITE_START_ROWS = 1_000_000
 # A replay has a fixed cost too, however few rows a task holds.
 _REPLAY_START_ROWS = 2_500
 
-_MESSAGES = "key int, payload binary"
-# Blocks are large and opaque, so dictionaries and statistics are of no use.
+_MESSAGES = StructType([StructField("key", IntegerType()), StructField("payload", BinaryType())])
+_RESULT_KEY = -1
+# Payloads are large and opaque, so dictionaries and statistics are of no use.
 _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
@@ -48,13 +51,18 @@ def add_up(parts: Sequence[tuple]) -> tuple:
 
 def _message(key: int, content: Any) -> pa.RecordBatch:
     payload = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
-    return pa.record_batch([pa.array([key], pa.int32()), pa.array([payload])], ["key", "payload"])
+    columns = [pa.array([key], pa.int32()), pa.array([payload], pa.binary())]
+    return pa.record_batch(columns, ["key", "payload"])
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
 
 
+def _collect(messages: DataFrame) -> Iterator[Any]:
+    return _contents(messages.toArrow().to_batches())
+
+
 def _merged(parts: Iterator[Any], merge: Merge, at_once: int) -> Any | None:
     """Merge a stream of measurements while holding only a few. None if there are none."""
     result = list(islice(parts, 1))
@@ -72,6 +80,10 @@ def _merge_in_tasks(
     """Merge what each task holds, after measuring it if asked, and send out keyed results."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task, and walking its imported modules takes
+        # longer than a short pass does. Freezing them once takes them out of that walk.
+        if not gc.get_freeze_count():
+            gc.freeze()
         if measure:
             result = _merged(map(measure, _contents(batches)), merge, at_once=1)
         else:
@@ -102,8 +114,9 @@ class RowBlocks:
                 yield _message(0, pack(pa.concat_batches(waiting)))
 
         self.spark = rows.sparkSession
-        self._files = Files(self.spark)
-        self._table: DataFrame | None = None
+        self._blocks = ScratchTable(self.spark, "blocks", _WRITE_OPTIONS)
+        self._leftovers = ScratchTable(self.spark, "leftovers", _WRITE_OPTIONS)
+        self._passes_since_update = self._passes_per_update = 0
         self._store(rows.mapInArrow(pack_all, _MESSAGES))
         counted = self.total(lambda block: (len(block["label"]),))
         if counted is None:
@@ -118,26 +131,30 @@ class RowBlocks:
         self.close()
 
     def close(self) -> None:
-        if self._table is not None:
-            self._table.unpersist()
-            self._files.discard(self._folder)
-            self._table = None
+        self._blocks.drop()
+        self._leftovers.drop()
+
+    @property
+    def rows_per_task(self) -> float:
+        return self.n_rows / self._n_tasks
 
     def update(self, step: Callable[[Block], None]) -> None:
         """Change every block in place, as far as later passes can tell.
 
-        Passes replay the step on the fly until that has cost more than rewriting the table.
+        Passes replay the step on the fly for as long as that costs less than rewriting the table.
         """
         self._steps.append(step)
+        if self._passes_since_update:
+            self._passes_per_update, self._passes_since_update = self._passes_since_update, 0
 
     def total(self, measure: Callable[[Block], Any], merge: Merge = add_up) -> Any:
         """Measure every block and return the merged result, whose size must be bounded."""
-        messages = _merge_in_tasks(self._current(), merge, _to_parent, self._replaying(measure))
+        messages = self._pass(measure, merge, _to_parent)
         n_tasks = self._n_tasks
         while n_tasks > FAN_IN:
             n_tasks = -(-n_tasks // FAN_IN)
             messages = _merge_in_tasks(messages.repartitionById(n_tasks, "key"), merge, _to_parent)
-        return _merged(_contents(messages.toArrow().to_batches()), merge, FAN_IN)
+        return _merged(_collect(messages), merge, FAN_IN)
 
     def total_by_shard(
         self,
@@ -146,19 +163,34 @@ class RowBlocks:
         split: Callable[[Any], Iterable[Any]],
         n_shards: int,
         finish: Callable[[Any], Any],
+        take_leftovers: bool = False,
+        keep_leftovers: bool = False,
     ) -> list[Any]:
         """For measurements too large for one place: the finished result of each shard.
 
         Tasks `split` what they measured into shards, a shuffle brings the pieces of a shard
-        together, and `finish` reduces each merged shard to something small.
+        together, and `finish` reduces each merged shard to something small. With
+        `keep_leftovers`, `finish` gives a result and a leftover. The leftover stays in storage,
+        and is one more piece of its shard in a later call with `take_leftovers`.
         """
-        pieces = _merge_in_tasks(
-            self._current(), merge, lambda whole: enumerate(split(whole)), self._replaying(measure)
-        )
-        results = _merge_in_tasks(
-            pieces.repartitionById(n_shards, "key"), merge, lambda shard: [(0, finish(shard))]
-        )
-        return list(_contents(results.toArrow().to_batches()))
+
+        def send(shard: Any) -> Iterable[tuple[int, Any]]:
+            outputs = finish(shard) if keep_leftovers else [finish(shard)]
+            return zip([_RESULT_KEY, TaskContext.get().partitionId()], outputs)
+
+        pieces = self._pass(measure, merge, lambda whole: enumerate(split(whole)))
+        if take_leftovers:
+            pieces = pieces.union(self._leftovers.rows.where(F.col("key") != _RESULT_KEY))
+        results = _merge_in_tasks(pieces.repartitionById(n_shards, "key"), merge, send)
+        if keep_leftovers:
+            results = self._leftovers.replace(results).where(F.col("key") == _RESULT_KEY)
+        return list(_collect(results))
+
+    def _pass(self, measure: Callable[[Block], Any], merge: Merge, send: Callable) -> DataFrame:
+        if self._steps and not self._passes_since_update:
+            self._rewrite_if_cheaper()
+        self._passes_since_update += 1
+        return _merge_in_tasks(self._blocks.rows, merge, send, self._replaying(measure))
 
     def _replaying(self, then: Callable[[Block], Any]) -> Callable[[Block], Any]:
         steps = tuple(self._steps)
@@ -170,28 +202,16 @@ class RowBlocks:
 
         return replay
 
-    def _current(self) -> DataFrame:
-        """The table for the next pass, rewritten first if the updates have grown too costly."""
-        if self._steps:
-            rows_per_task = self.n_rows / self._n_tasks
-            self._replayed_rows += len(self._steps) * (rows_per_task + _REPLAY_START_ROWS)
-            if self._replayed_rows > _REWRITE_START_ROWS + _REWRITE_REPLAYS * rows_per_task:
-                rewrite = self._replaying(lambda block: _message(0, block))
-                self._store(
-                    self._table.mapInArrow(lambda old: map(rewrite, _contents(old)), _MESSAGES)
-                )
-        return self._table
+    def _rewrite_if_cheaper(self) -> None:
+        """Rewrite once past replays and those due before the next update would cost more."""
+        replays = len(self._steps) * self._passes_per_update
+        self._replayed_rows += replays * (self.rows_per_task + _REPLAY_START_ROWS)
+        if self._replayed_rows > _REWRITE_START_ROWS + _REWRITE_REPLAYS * self.rows_per_task:
+            rewrite = self._replaying(lambda block: _message(0, block))
+            blocks = self._blocks.rows
+            self._store(blocks.mapInArrow(lambda old: map(rewrite, _contents(old)), _MESSAGES))
 
     def _store(self, blocks: DataFrame) -> None:
-        folder = self._files.make_folder(f"{shared_folder(self.spark)}/blocks")
-        try:
-            blocks.write.options(**_WRITE_OPTIONS).mode("append").parquet(folder)
-        except BaseException:
-            self._files.discard(folder)
-            raise
-        self.close()
-        self._folder = folder
-        self._table = self.spark.read.schema(_MESSAGES).parquet(folder).persist()
-        self._n_tasks = self._table.rdd.getNumPartitions()
+        self._n_tasks = self._blocks.replace(blocks).persist().rdd.getNumPartitions()
         self._steps: list[Callable[[Block], None]] = []
         self._replayed_rows = 0.0

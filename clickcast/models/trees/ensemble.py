@@ -154,7 +154,8 @@ class Ensemble:
         @F.arrow_udf(result_type)
         def apply_trees(batch: pa.Array) -> pa.Array:
             if reads_slots:
-                indexed = index_cells(batch.field("slots"), batch.field("slot_values"))
+                tested = np.concatenate([tree["feature"] for tree in trees])
+                indexed = index_cells(batch.field("slots"), batch.field("slot_values"), tested)
                 return work(trees, sparse_reader(*indexed), len(batch))
             columns = [_as_numbers(batch.field(name), levels[name]) for name in features]
             return work(trees, dense_reader(np.reshape(columns, (-1, len(batch)))), len(batch))

@@ -105,16 +105,20 @@ def pair(major: np.ndarray | float, minor: np.ndarray | float) -> np.ndarray:
 
 
 def index_cells(
-    slots: pa.ListArray, values: pa.ListArray, cuts: np.ndarray | None = None
+    slots: pa.ListArray,
+    values: pa.ListArray,
+    useful: np.ndarray | None = None,
+    cuts: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sparse rows as their sorted distinct (feature, value) cells and a matrix of cell numbers.
 
-    The matrix has a column per row. Values are first rounded down to their feature's `cuts`.
+    The matrix has a column per row. If given, only the `useful` features are kept, and values
+    are rounded down to their feature's `cuts`.
     """
     rows, features = flatten(slots)
     keys = pair(features, flatten(values)[1])
-    present = ~np.isnan(keys)
-    rows, keys = rows[present], keys[present]
+    kept = ~np.isnan(keys) & (useful is None or np.isin(features, useful))
+    rows, keys = rows[kept], keys[kept]
     cells, numbers = np.unique(np.r_[EVERY_ROW, PADDING, keys], return_inverse=True)
     if cuts is not None and len(cuts):
         below = cuts[np.maximum(np.searchsorted(cuts, cells, "right") - 1, 0)]

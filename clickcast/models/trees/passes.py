@@ -1,0 +1,87 @@
+"""What a task computes on one block of rows during boosting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from clickcast.models import logistic_loss
+from clickcast.models.blocks import Block
+from clickcast.models.trees import histograms
+from clickcast.models.trees.growth import Sample
+from clickcast.models.trees.nodes import index_cells, sparse_reader, walk
+
+
+def pack(cuts: np.ndarray, useful: np.ndarray | None, batch: pa.RecordBatch) -> Block:
+    cells, entries = index_cells(batch["slots"], batch["slot_values"], useful, cuts)
+    columns = {name: batch[name].to_numpy() for name in ("row_key", "group", "label", "base")}
+    return {"cells": cells, "entries": entries, "margins": {}, **columns}
+
+
+def _margins(block: Block, learner: int) -> np.ndarray:
+    return block["margins"].get(learner, block["base"])
+
+
+def _leaf_places(block: Block, tree: np.ndarray) -> np.ndarray:
+    return walk(tree, sparse_reader(block["cells"], block["entries"]), len(block["label"]))
+
+
+def add_tree(learner: int, tree: np.ndarray, block: Block) -> None:
+    leaves = tree["leaf_value"].take(_leaf_places(block, tree))
+    block["margins"][learner] = _margins(block, learner) + leaves
+
+
+def drawn(keys: np.ndarray, salt: int, share: float) -> np.ndarray:
+    """A repeatable random choice among integer keys, through the SplitMix64 finaliser."""
+    if share >= 1:
+        return np.ones(len(keys), bool)
+    mixed = keys.astype(np.int64).view(np.uint64) + np.uint64(salt)
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return mixed < int(share * 2**64)
+
+
+def _sampled_rows(block: Block, sample: Sample) -> np.ndarray:
+    chosen = drawn(block["row_key"], sample.row_salt, sample.subsample)
+    for group in sample.held_out:
+        chosen &= block["group"] != group
+    return chosen
+
+
+def _gradients(block: Block, sample: Sample, rows: np.ndarray, unit: float) -> np.ndarray:
+    """The rows' gradients and hessians in whole units. No hessian rounds down to nothing."""
+    labels = block["label"].take(rows)
+    derivatives = logistic_loss.derivatives(_margins(block, sample.learner).take(rows), labels)
+    weights = np.where(labels == 1, sample.positive_weight / unit, 1.0 / unit)
+    gradients = np.rint(derivatives * weights).astype(np.int64)
+    np.maximum(gradients[1], 1, out=gradients[1])
+    return gradients
+
+
+def histogram(
+    block: Block, sample: Sample, tree: np.ndarray, numbers: np.ndarray, unit: float, stride: int
+) -> histograms.Histogram:
+    """The sums of those leaves of a tree that have a number of 0 or more, under that number."""
+    nodes = numbers.take(_leaf_places(block, tree))
+    rows = np.flatnonzero((nodes >= 0) & _sampled_rows(block, sample))
+    wanted = drawn(block["cells"].real, sample.feature_salt, sample.colsample)
+    wanted[0], wanted[-1] = True, False
+    entries, gradients = block["entries"].take(rows, axis=1), _gradients(block, sample, rows, unit)
+    return histograms.accumulate(block["cells"], entries, nodes[rows], gradients, wanted, stride)
+
+
+def leaf_sums(block: Block, sample: Sample, tree: np.ndarray, unit: float) -> np.ndarray:
+    rows = np.flatnonzero(_sampled_rows(block, sample))
+    places = _leaf_places(block, tree).take(rows)
+    sums = np.zeros((2, len(tree)), np.int64)
+    for total, values in zip(sums, _gradients(block, sample, rows, unit)):
+        np.add.at(total, places, values)
+    return sums
+
+
+def loss_sums(learners: Sequence[int], n_groups: int, block: Block) -> np.ndarray:
+    """The summed log loss of each learner (lines) on each group of rows (columns)."""
+    losses = (logistic_loss.losses(_margins(block, k), block["label"]) for k in learners)
+    return np.array([np.bincount(block["group"], loss, n_groups) for loss in losses])
