@@ -6,6 +6,8 @@ runs both in one Python call, and the vector between them never crosses to the J
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -25,7 +27,21 @@ def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def nest(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), values)
+    offsets = np.zeros(len(lengths) + 1, np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def array_row(**arrays: np.ndarray) -> pa.RecordBatch:
+    """A single row whose columns are the given arrays."""
+    return pa.record_batch({name: nest(values, [len(values)]) for name, values in arrays.items()})
+
+
+def array_rows(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """The array columns of each row, without copying them."""
+    names = [field.name for field in batch.schema if pa.types.is_list(field.type)]
+    for row_no in range(len(batch)):
+        yield {name: batch[name][row_no].values.to_numpy() for name in names}
 
 
 def from_matrices(slots: np.ndarray, values: np.ndarray) -> pa.StructArray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -113,10 +113,12 @@ class Ensemble:
         return self.margins([self.last_round])[0] if self.nodes else F.lit(0.0)
 
     def leaf_places(self) -> Column:
-        """An array with, for each tree, the place of the row's leaf among that tree's nodes."""
+        """An array with, for each tree, the place of the row's leaf in `nodes`."""
 
         def leaf_places(trees: list[np.ndarray], reader: Reader, n_rows: int) -> pa.Array:
-            return _rows_of(np.array([walk(tree, reader, n_rows) for tree in trees], np.int32).T)
+            starts = accumulate(map(len, trees), initial=0)
+            places = [start + walk(tree, reader, n_rows) for start, tree in zip(starts, trees)]
+            return _rows_of(np.array(places, np.int32).reshape(-1, n_rows).T)
 
         return self._per_batch(leaf_places, "array<int>")
 

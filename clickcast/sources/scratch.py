@@ -22,19 +22,24 @@ class ScratchTable:
         self._prefix = f"{shared_folder(spark)}/{purpose}"
         self.rows: DataFrame | None = None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write the next version, which may derive from the present one, and return it."""
+    def replace(self, rows: DataFrame, cached_tasks: int | None = None) -> DataFrame:
+        """Write the next version, which may derive from the present one, and return it.
+
+        With `cached_tasks`, the executors also cache it in at most that many partitions.
+        """
         folder = self._files.make_folder(self._prefix)
         try:
             rows.write.options(**self._options).mode("append").parquet(folder)
         except BaseException:
             self._files.discard(folder)
             raise
-        self.drop()
+        self.close()
         self._folder, self.rows = folder, self._spark.read.schema(rows.schema).parquet(folder)
+        if cached_tasks:
+            self.rows = self.rows.coalesce(cached_tasks).persist()
         return self.rows
 
-    def drop(self) -> None:
+    def close(self) -> None:
         if self.rows is not None:
             self.rows.unpersist()
             self._files.discard(self._folder)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickcast.models import blocks
+from clickcast.models.sums import sum_vector
 from clickcast.operators.joins import salted_join
 from clickcast.operators.ordering import number_rows, total_before
 from clickcast.queries import categories, evaluation, hashing, ingest, linear, sampling, trees
 from clickcast.runtime import shared_folder
+from clickcast.sources.scratch import ScratchTable
 
 
 def physical_plan(rows) -> str:
@@ -50,20 +52,18 @@ def test_running_totals_split_a_dominant_group(spark, cluster_sized):
     assert largest_share(totals.where("before >= 0")) < 0.5
 
 
-def test_blocks_merge_in_levels_and_survive_losing_their_cache(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "_REWRITE_START_ROWS", 10_000)
+def test_vector_sums_are_exact_and_survive_losing_the_cache(spark, either_size):
+    def add_batch(sums, batch):
+        np.add.at(sums, batch["id"].to_numpy() % 3, batch["amount"].to_numpy())
 
-    def double(block):
-        block["label"] = block["label"] * 2
-
-    rows = spark.range(1000, numPartitions=7).toDF("label")
-    with blocks.RowBlocks(rows, lambda batch: {"label": batch["label"].to_numpy()}) as table:
-        for n_updates in range(1, 6):
-            table.update(double)
+    rows = spark.range(1000, numPartitions=7).withColumn("amount", F.col("id") + 2**50)
+    with closing(ScratchTable(spark, "amounts")) as table:
+        for n_updates in range(1, 4):
+            rows = table.replace(rows.withColumn("amount", F.col("amount") * 2), cached_tasks=5)
+            expected = [sum(k + 2**50 for k in range(j, 1000, 3)) << n_updates for j in range(3)]
+            assert sum_vector(rows, 5, add_batch, (3,), "bigint").tolist() == expected
             spark.catalog.clearCache()
-            (total,) = table.total(lambda block: (np.sum(block["label"]),))
-            assert total == 499_500 * 2**n_updates
+            assert sum_vector(rows, 5, add_batch, (3,), "bigint").tolist() == expected
 
 
 @pytest.mark.parametrize(

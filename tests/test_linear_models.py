@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.layout import CLICK_LOG
-from clickcast.models.descent import GRADIENT_BYTES, DescentParams, fit_by_descent
+from clickcast.models.descent import DescentParams, fit_by_descent
 from clickcast.models.logistic import fit_logistic, sweep_hash_sizes
 from clickcast.models.saved_linear import SavedModels
+from clickcast.models.sums import SUM_BYTES
 from clickcast.operators.hashing import QuadraticHasher
 from clickcast.operators.parsing import LABELLED
 from clickcast.operators.scaling import Scaler
@@ -94,6 +95,6 @@ def test_descent_is_the_same_wherever_the_weights_live(spark, odd, room):
     expected = brute_force.descend(rows, 20, step_size=0.3, tolerance=0.04)
     assert expected != brute_force.descend(rows, 20, step_size=0.3), "the tolerance stops it early"
     params = DescentParams(n_steps=20, step_size=0.3, tolerance=0.04)
-    with session_setting(spark, BROADCAST_SETTING, str(room * len(expected) * GRADIENT_BYTES)):
+    with session_setting(spark, BROADCAST_SETTING, str(room * len(expected) * SUM_BYTES)):
         model = fit_by_descent(odd.read_spread("impressions"), ["row_id"], params)
     assert weights_of(model.to_table()) == pytest.approx(expected, abs=1e-10)
