@@ -23,6 +23,7 @@ PATHS = {
     "train_path": "labelled log: text files, or a table of lines whose path ends in .parquet",
     "test_path": "unlabelled log, in either form",
     "rows_path": "Parquet table of typed, labelled rows",
+    "features_path": "the folder of features that the encode job wrote",
     "models_path": "folder with linear_models.parquet and linear_weights.parquet",
     "trees_path": "Parquet table of tree nodes",
     "output": "folder to write to",
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         for path in (*paths, "output"):
             sub.add_argument(path, help=PATHS[path])
-        if paths:
+        if set(paths) - {"features_path"}:
             widths = f"{len(CLICK_LOG.numbers)} {len(CLICK_LOG.categories)}"
             names = ("NUMBERS", "CATEGORIES")
             sub.add_argument("--layout", nargs=2, type=int, metavar=names, help=f"default {widths}")
@@ -70,6 +71,15 @@ def _parser() -> argparse.ArgumentParser:
             flag = f"--{field.name.replace('_', '-')}"
             sub.add_argument(flag, type=type(default), help=f"default {default}")
 
+    def with_grid(sub: argparse.ArgumentParser) -> None:
+        for name, kind in [("max-depths", int), ("gammas", float), ("min-child-weights", float)]:
+            sub.add_argument(f"--{name}", nargs="+", type=kind, required=True)
+        sub.add_argument("--round-counts", nargs="+", type=int, required=True)
+        for name in ("subsamples", "colsamples"):
+            sub.add_argument(f"--{name}", nargs="+", type=float)
+        for name, kind in [("n-folds", int), ("max-step", float), ("positive-weight", float)]:
+            sub.add_argument(f"--{name}", type=kind)
+
     logs = ("train_path", "test_path")
     command("ingest", ingest.ingest_job, "train_path")
     command("validate", ingest.quarantine_job, *logs)
@@ -87,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("hashed-boosting", tree_jobs.hashed_boosting_job, *logs)
     sub.add_argument("--n-slots", type=int)
     with_schedule(sub, Schedule())
+    sub = command("boost-encoded", tree_jobs.encoded_boosting_job, "features_path")
+    sub.add_argument("--n-slots", type=int)
+    with_schedule(sub, Schedule())
     sub = command("dummy-boosting", tree_jobs.dummy_boosting_job, *logs)
     with_schedule(sub, tree_jobs.DUMMY_SCHEDULE)
     command("resume-boosting", tree_jobs.resume_boosting_job)
@@ -94,14 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--rounds", nargs="+", type=int)
 
     sub = command("tune-boosting", tree_jobs.grid_search_job, "rows_path")
-    for name, kind in [("max-depths", int), ("gammas", float), ("min-child-weights", float)]:
-        sub.add_argument(f"--{name}", nargs="+", type=kind, required=True)
-    sub.add_argument("--round-counts", nargs="+", type=int, required=True)
-    for name in ("subsamples", "colsamples"):
-        sub.add_argument(f"--{name}", nargs="+", type=float)
-    for name, kind in [("n-folds", int), ("max-step", float), ("positive-weight", float)]:
-        sub.add_argument(f"--{name}", type=kind)
     sub.add_argument("--id-column")
+    with_grid(sub)
+    sub = command("tune-encoded", tree_jobs.encoded_grid_search_job, "features_path")
+    sub.add_argument("--n-slots", type=int)
+    sub.add_argument("--split", choices=["train", "valid"])
+    with_grid(sub)
 
     for name, start in [("follow", ingest_lines), ("learn-online", learn_from_files)]:
         sub = command(name, _following(start), "train_path")

@@ -1,7 +1,11 @@
-"""Expressions over several feature columns at once."""
+"""Expressions over several feature columns at once.
+
+Wide expressions are written as SQL text, which takes one call to the JVM instead of hundreds.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
@@ -9,10 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def quadratic_terms(names: Sequence[str]) -> Column:
     """An array of the numbers, followed by their squares and pairwise products."""
-    numbers = [F.col(name) for name in names]
-    return F.array(*numbers, *(a * b for a, b in combinations_with_replacement(numbers, 2)))
+    numbers = [quoted(name) for name in names]
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(numbers, 2)]
+    return F.expr(f"array({', '.join(numbers + products)})")
 
 
 def count_true(conditions: Iterable[Column]) -> Column:
@@ -22,7 +32,7 @@ def count_true(conditions: Iterable[Column]) -> Column:
 
 def pick(choices: Sequence[str], place: Column) -> Column:
     """The text at a zero-based place, such as the column name that belongs to a feature id."""
-    return F.array(*map(F.lit, choices))[place]
+    return F.from_json(F.lit(json.dumps(choices)), "array<string>")[place]
 
 
 def integer_array(values: Iterable[int]) -> Column:

@@ -7,16 +7,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickcast.functions.terms import quoted
+
 MAX_BUCKETS = 2**30
 
 
+def _level_sql(name: str) -> str:
+    return f"coalesce(string({quoted(name)}), '')"
+
+
 def level(name: str) -> Column:
     """A feature's value as text. Missing is the empty text, which is a level like any other."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    return F.expr(_level_sql(name))
 
 
 def levels(names: Iterable[str]) -> Column:
-    return F.array(*map(level, names))
+    return F.expr(f"array({', '.join(map(_level_sql, names))})")
 
 
 def crosses(texts: Column) -> Column:

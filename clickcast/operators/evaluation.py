@@ -60,7 +60,9 @@ def calibration_bins(log: DataFrame, impressions: DataFrame, n_bins: int = 10) -
     return (
         with_outcomes(valid_predictions(log), impressions)
         .groupBy("model_name", bin_no.alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"), _n_clicks(), F.avg("probability").alias("mean_predicted"))
+        .agg(
+            F.count("*").alias("n_rows"), _n_clicks(), F.avg("probability").alias("mean_predicted")
+        )
         .withColumn("click_rate", F.col("n_clicks") / F.col("n_rows"))
     )
 

@@ -99,7 +99,9 @@ class QuadraticHasher:
             slots = np.hstack([term_slots, buckets + terms.shape[1]])
             return from_matrices(slots, np.hstack([terms, counts]))
 
-        numbers = [scaler.scaled(name).alias(name) if scaler else name for name in self.layout.numbers]
+        numbers = self.layout.numbers
+        if scaler:
+            numbers = [scaler.scaled(name).alias(name) for name in numbers]
         return quadratic_vector(F.struct(*numbers, *self.layout.categories))
 
     def bucket_counts(self) -> Column:

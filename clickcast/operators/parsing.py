@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.functions.terms import pick
+from clickcast.functions.terms import pick, quoted
 from clickcast.layout import CLICK_LOG, Layout
 from clickcast.operators.ordering import number_rows
 
@@ -35,7 +35,7 @@ def _fields() -> Column:
 def _typed_fields(names: Sequence[str], types: Sequence[str]) -> list[Column]:
     """The elements of the `_fields` array as named columns, with empty ones null."""
     return [
-        F.expr(f"cast(nullif(_fields[{place}], '') as {kind}) as `{name}`")
+        F.expr(f"cast(nullif(_fields[{place}], '') as {kind}) as {quoted(name)}")
         for place, (name, kind) in enumerate(zip(names, types, strict=True))
     ]
 

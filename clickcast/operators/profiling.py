@@ -57,7 +57,8 @@ def level_click_rates(rows: DataFrame, layout: Layout = CLICK_LOG) -> DataFrame:
 
 def unseen_level_rates(train: DataFrame, new: DataFrame, layout: Layout = CLICK_LOG) -> DataFrame:
     """Per category column, the levels and the share of new rows that training never saw."""
-    cells = feature_values(stack({False: train, True: new}, "is_new"), layout.category_ids, ["is_new"])
+    both = stack({False: train, True: new}, "is_new")
+    cells = feature_values(both, layout.category_ids, ["is_new"])
     per_value = cells.groupBy(*PAIR).agg(
         F.bool_or(~F.col("is_new")).alias("in_train"), F.count_if("is_new").alias("new_rows")
     )

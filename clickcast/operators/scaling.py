@@ -120,4 +120,5 @@ def fill_missing(
     rows: DataFrame, value: float = MISSING_SENTINEL, layout: Layout = CLICK_LOG
 ) -> DataFrame:
     """Make the numbers doubles and replace the missing ones."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(float(value))) for name in layout.numbers})
+    filler = F.lit(float(value))
+    return rows.withColumns({name: F.coalesce(name, filler) for name in layout.numbers})

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.functions.terms import pick
+from clickcast.functions.terms import pick, quoted
 from clickcast.functions.tokens import level
 from clickcast.layout import CLICK_LOG, Layout
 from clickcast.operators.hashing import batch_texts
@@ -26,7 +26,7 @@ def _distinct_counts(rows: DataFrame, columns: Sequence[Sequence[str]]) -> DataF
     texts = rows.select(*(level(name).alias(name) for name in sorted(set().union(*columns))))
     # The sketch skips empty text, which is a value here, so it is fed hashes.
     sketches = ", ".join(
-        f"hll_sketch_agg(xxhash64(concat(`{'`, `'.join(names)}`)), {DISTINCT_SKETCH_BITS})"
+        f"hll_sketch_agg(xxhash64(concat({', '.join(map(quoted, names))})), {DISTINCT_SKETCH_BITS})"
         for names in columns
     )
     estimates = F.transform(F.expr(f"array({sketches})"), F.hll_sketch_estimate)

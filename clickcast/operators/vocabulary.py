@@ -1,6 +1,7 @@
 """The values that features took in training, and looking other rows up among them.
 
-A vocabulary grows with the data, so it is a table and every lookup is a join.
+A vocabulary grows with the data, so it is a table. Only its most frequent entries are broadcast,
+as many as measure under the broadcast limit, and the others are found by a join.
 """
 
 from __future__ import annotations
@@ -8,11 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from clickcast.functions.terms import count_true
-from clickcast.functions.tokens import level
+from clickcast.functions.terms import integer_array, quoted
+from clickcast.functions.tokens import levels
+from clickcast.functions.vectors import nest
 from clickcast.layout import CLICK_LOG, Layout
 from clickcast.operators.joins import salted_join
 from clickcast.operators.ordering import number_rows
@@ -36,6 +43,7 @@ class Vocabulary:
     def __init__(self, entries: DataFrame, feature_ids: Mapping[str, int]):
         self.entries = entries
         self.feature_ids = feature_ids
+        self._broadcasts: dict[str, Broadcast] = {}
 
     @classmethod
     def numbered(cls, counts: DataFrame, feature_ids: Mapping[str, int]) -> Vocabulary:
@@ -57,38 +65,52 @@ class Vocabulary:
     def size(self) -> int:
         return sum(tier.n_entries for tier in self._tiers)
 
-    def matches(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per row and feature whose value is known, with the columns of its entry.
+    def look_up(self, rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+        """Add an array with each feature's `column` from its value's entry, or null if unknown.
 
-        The most frequent entries are broadcast, as many as measure under the broadcast limit.
-        They answer most cells where they lie, and only the others are shuffled to the rest.
+        `keys` must identify a row. Nothing is shuffled if the whole vocabulary can be broadcast.
         """
-        cells = feature_values(rows, self.feature_ids, keep)
         room = broadcast_limit(rows.sparkSession)
-        is_frequent = F.lit(False)
+        is_frequent = is_missing = F.col("value") == ""
         for tier in self._tiers:
             room -= tier.n_bytes
             if room >= 0:
-                is_frequent = F.col("n_rows") >= tier.min_rows
+                is_frequent = is_missing | (F.col("n_rows") >= tier.min_rows)
+        frequent, rare = self.entries.where(is_frequent), self.entries.where(~is_frequent)
+        found = rows.withColumn(name, self._broadcast_lookup(frequent, column))
         if room >= 0:
-            return cells.join(F.broadcast(self.entries), PAIR)
-        frequent = F.broadcast(self.entries.where(is_frequent))
-        rare = self.entries.where(~is_frequent).hint("merge")
-        other_cells = cells.join(frequent, PAIR, "left_anti")
-        return cells.join(frequent, PAIR).unionByName(salted_join(other_cells, rare, PAIR))
-
-    def look_up(self, rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-        """Add a map from the feature id of each known value to that entry's `column`.
+            return found
 
-        `keys` must identify a row. A row without a known value gets an empty map.
-        """
-        found = (
-            self.matches(rows, keys)
+        cells = feature_values(rows, self.feature_ids, keys).where(~is_missing)
+        other_cells = cells.join(F.broadcast(frequent), PAIR, "left_anti")
+        found_rare = (
+            salted_join(other_cells, rare.hint("merge"), PAIR)
             .groupBy(*keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct("feature_id", column))).alias(name))
+            .agg(F.map_from_entries(F.collect_list(F.struct("feature_id", column))).alias("_rare"))
         )
-        nothing = F.create_map().cast(found.schema[name].dataType.simpleString())
-        return rows.join(found, list(keys), "left").withColumn(name, F.coalesce(name, nothing))
+        feature_ids = integer_array(self.feature_ids.values()).cast("array<int>")
+        both = F.zip_with(name, feature_ids, lambda hit, at: F.coalesce(hit, F.col("_rare")[at]))
+        return found.join(found_rare, list(keys), "left").withColumn(name, both).drop("_rare")
+
+    def _broadcast_lookup(self, frequent: DataFrame, column: str) -> Column:
+        """Look up all of a row's features at once, where a join would have to regroup the row."""
+        if column not in self._broadcasts:
+            entries = frequent.select(*PAIR, column).toArrow()
+            parts = [entries.filter(pc.field("feature_id") == k) for k in self.feature_ids.values()]
+            self._broadcasts[column] = frequent.sparkSession.sparkContext.broadcast(parts)
+        shared, width = self._broadcasts[column], len(self.feature_ids)
+
+        @F.arrow_udf(ArrayType(frequent.schema[column].dataType))
+        def find_entries(texts: pa.Array) -> pa.Array:
+            found = [
+                part[column].take(pc.index_in(pc.list_element(texts, place), part["value"]))
+                for place, part in enumerate(shared.value)
+            ]
+            by_feature = pa.concat_arrays([values.combine_chunks() for values in found])
+            by_row = np.arange(len(by_feature)).reshape(width, -1).T.ravel()
+            return nest(by_feature.take(by_row), np.full(len(texts), width))
+
+        return find_entries(levels(self.feature_ids))
 
 
 def count_levels(rows: DataFrame, layout: Layout = CLICK_LOG) -> DataFrame:
@@ -111,16 +133,15 @@ def list_levels(rows: DataFrame, layout: Layout = CLICK_LOG) -> DataFrame:
     return name_features(pairs, layout).withColumnRenamed("value", "level")
 
 
-def mask_unseen(rows: DataFrame, keys: Sequence[str], levels: Vocabulary) -> DataFrame:
+def mask_unseen(rows: DataFrame, keys: Sequence[str], known: Vocabulary) -> DataFrame:
     """Replace null and unknown categories by '', and count the unknown ones in `n_masked`."""
-    known = F.col("_known")
-    n_present = count_true(level(name) != "" for name in levels.feature_ids)
     masked = {
-        name: F.when(F.map_contains_key(known, feature_id), F.col(name)).otherwise("")
-        for name, feature_id in levels.feature_ids.items()
+        name: F.expr(f"if(_known[{place}] is null, '', {quoted(name)})")
+        for place, name in enumerate(known.feature_ids)
     }
+    n_present = F.size(F.array_remove(levels(known.feature_ids), ""))
     return (
-        levels.look_up(rows, keys, "n_rows", "_known")
-        .withColumns({**masked, "n_masked": n_present - F.size(known)})
+        known.look_up(rows, keys, "n_rows", "_known")
+        .withColumns({**masked, "n_masked": n_present - F.size(F.array_compact("_known"))})
         .drop("_known")
     )

@@ -11,7 +11,6 @@ from clickcast.layout import CLICK_LOG, Layout
 from clickcast.operators.parsing import LineFormat, with_submission_ids
 from clickcast.operators.reshaping import stack
 from clickcast.sources.lines import read_lines
-from clickcast.sources.tables import spread
 
 TRAIN_SOURCE = "train_lines"
 TEST_SOURCE = "test_lines"
@@ -21,10 +20,10 @@ KEYS = ["source", "id"]
 ROW_COLUMNS = [*KEYS, "split", "label"]
 
 
-def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def only_split(rows: DataFrame, name: str) -> DataFrame:
@@ -68,17 +67,17 @@ def read_splits(
 ) -> DataFrame:
     """Both logs as one typed table of (source, id, split, label, features).
 
-    The text is parsed once. Later steps read only the splits and columns that they need.
+    The typed rows are stored before they are split, so that no later step parses text again.
     """
     labelled = read_labelled(spark, train_path, output, layout, number_type)
+    labelled = store(labelled.withColumnRenamed("line_pos", "id"), f"{output}/rows/{TRAIN_SOURCE}")
     unlabelled = read_unlabelled(spark, test_path, output, layout, number_type)
+    unlabelled = store(unlabelled, f"{output}/rows/{TEST_SOURCE}")
     sources = {
-        TRAIN_SOURCE: split(labelled.withColumnRenamed("line_pos", "id"), "id"),
+        TRAIN_SOURCE: split(labelled, "id"),
         TEST_SOURCE: unlabelled.withColumn("split", F.lit("test")),
     }
-    folder = f"{output}/rows"
-    rows = stack(sources, "source").select(*ROW_COLUMNS, *layout.features)
-    return spread(store(rows, folder, "split"), folder, "id")
+    return stack(sources, "source").select(*ROW_COLUMNS, *layout.features)
 
 
 def ingest_job(

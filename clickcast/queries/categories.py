@@ -25,9 +25,8 @@ from clickcast.sources.tables import IMPRESSION_TABLES, Tables
 
 def dataset_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, missing values and levels per table and feature, to size the one-hot vector."""
-    tables = Tables(spark, sf_dir)
-    counts = {name: profiling.feature_counts(tables.read_spread(name)) for name in IMPRESSION_TABLES}
-    return stack(counts, "source")
+    tables = {name: Tables(spark, sf_dir).read_spread(name) for name in IMPRESSION_TABLES}
+    return stack({name: profiling.feature_counts(rows) for name, rows in tables.items()}, "source")
 
 
 FEATURE_COUNTS_SQL = f"""

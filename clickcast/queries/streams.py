@@ -33,7 +33,7 @@ def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 FILE_COUNTS_SQL = f"""
 SELECT file_name, count(*) - count(reason) AS n_accepted, count(reason) AS n_quarantined,
     count(*) FILTER (reason IS NULL AND fields[1] = '1') AS n_clicks,
-    sum(if(reason IS NULL, len(list_filter(fields, lambda text: text = '')), 0))::BIGINT AS n_missing
+    sum(if(reason IS NULL, len(list_filter(fields, lambda f: f = '')), 0))::BIGINT AS n_missing
 FROM {checked_lines("train_lines")} GROUP BY file_name
 """
 

@@ -56,10 +56,10 @@ class BatchTable:
         return self._merge(rows) if self._merge and len(folders) > 1 else rows
 
     def _folders(self) -> list[str]:
-        snapshot = self._snapshots.latest()
+        snapshot, batches = self._snapshots.latest(), self._batches.newest_first()
         if snapshot is None:
-            return [batch.folder for batch in self._batches.newest_first()]
-        newer = takewhile(lambda batch: batch.number > snapshot.number, self._batches.newest_first())
+            return [batch.folder for batch in batches]
+        newer = takewhile(lambda batch: batch.number > snapshot.number, batches)
         return [version.folder for version in (snapshot, *newer)]
 
     def _take_snapshot(self, batch_no: int) -> None:

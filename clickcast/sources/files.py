@@ -34,11 +34,6 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or below a folder."""
-        system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder. A folder that does not exist is empty."""
         system, location = self._locate(folder)

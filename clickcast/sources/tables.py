@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcast.layout import CLICK_LOG
 from clickcast.sources.files import Files
 
-# With fewer files and bytes per core, a scan may leave cores idle and a shuffle costs little.
-SMALL_FILES_PER_CORE = 4
-SMALL_BYTES_PER_CORE = 64 << 20
-
 _FEATURES = ", ".join(
     [f"{name} bigint" for name in CLICK_LOG.numbers]
     + [f"{name} string" for name in CLICK_LOG.categories]
@@ -45,17 +41,13 @@ SCHEMAS = {
 }
 
 
-def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Give every core a share of rows read from a few small files. Large inputs stay as read."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = Files(spark)
-    is_small = (
-        len(rows.inputFiles()) < cores * SMALL_FILES_PER_CORE
-        and files.exists(path)
-        and files.size(path) < cores * SMALL_BYTES_PER_CORE
-    )
-    return rows.repartition(cores, key) if is_small else rows
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that may leave some idle. Larger scans stay as read.
+
+    A scan with at most one task per core is also small enough to shuffle cheaply.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def stream_files(
@@ -92,7 +84,7 @@ class Tables:
     def read_spread(self, name: str) -> DataFrame:
         """Read a table for costly per-row work, spreading it by its first column if it is small."""
         rows = self.read(name)
-        return spread(rows, self.path(name), rows.columns[0])
+        return spread(rows, rows.columns[0])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_files(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,10 @@ from clickcast.operators.parsing import LineFormat
 from clickcast.operators.vocabulary import Vocabulary
 from clickcast.runtime import cached, local_table
 from clickcast.sources.files import Files
+from clickcast.sources.scratch import ScratchTable
+from clickcast.sources.tables import spread
 from clickcast.sources.versions import Versions
+from clickcast.streaming.ingest import LINE_KEYS
 from clickcast.streaming.runner import StreamJob, start
 
 log = logging.getLogger(__name__)
@@ -71,11 +75,12 @@ class OnlineModel:
     def learn(self, lines: DataFrame) -> None:
         """Step through whole files by name, leaving out those that were applied before."""
         line_format = LineFormat(True, self._layout)
-        with cached(lines.where(line_format.is_well_formed())) as good:
+        rows = line_format.parse(spread(lines, "line_pos"), LINE_KEYS, number_type="string")
+        with closing(ScratchTable(self._spark, "arrivals")) as table:
+            good = table.replace(rows)
             names = {row.file_name for row in good.select("file_name").distinct().collect()}
             for name in sorted(names - {step.file_name for step in self.steps()}):
-                in_file = good.where(F.col("file_name") == name)
-                self._step(name, line_format.parse(in_file, number_type="string"))
+                self._step(name, good.where(F.col("file_name") == name))
 
     def _step(self, file_name: str, rows: DataFrame) -> None:
         steps, model = self.steps(), self.model()
@@ -107,5 +112,6 @@ def learn_from_files(
     """
     spark, folder = lines.sparkSession, f"{output}/model"
     model = OnlineModel(spark, folder, params, layout)
-    query = start(lines.writeStream.foreachBatch(lambda batch, _: model.learn(batch)), folder, interval)
+    writer = lines.writeStream.foreachBatch(lambda batch, _: model.learn(batch))
+    query = start(writer, folder, interval)
     return StreamJob([query], lambda: local_table(spark, model.steps(), STEPS_SCHEMA))

@@ -5,6 +5,9 @@ Rows may be any amount late, so there is no watermark: a late row corrects the r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +60,7 @@ def unseen_levels(
     layout: Layout = CLICK_LOG,
     interval: str | None = None,
 ) -> StreamJob:
-    """Keep each level that is not among `levels` in `unseen`, with its rows and when it was seen."""
+    """Keep each level that is not among `levels` in `unseen`, with its row count and times."""
 
     def add_up(sightings: DataFrame, keys: tuple[str, ...] = ("feature", "level")) -> DataFrame:
         return sightings.groupBy(*keys).agg(
@@ -68,8 +71,11 @@ def unseen_levels(
 
     def find_unseen(batch: DataFrame) -> DataFrame:
         time = F.col("served_at")
-        cells = feature_values(batch, layout.category_ids, ["served_at"]).where(F.col("value") != "")
-        sightings = cells.withColumns({"n_rows": F.lit(1), "first_seen": time, "last_seen": time})
+        sightings = (
+            feature_values(batch, layout.category_ids, ["served_at"])
+            .where(F.col("value") != "")
+            .withColumns({"n_rows": F.lit(1), "first_seen": time, "last_seen": time})
+        )
         # Adding up first leaves one row per level, so a popular level cannot skew the join.
         unknown = add_up(sightings, tuple(PAIR)).join(levels.entries, PAIR, "left_anti")
         return name_features(unknown, layout).withColumnRenamed("value", "level")
@@ -82,6 +88,22 @@ def unseen_levels(
     return write_to_table(rows, f"{output}/unseen", schema, interval, find_unseen, add_up)
 
 
+def _first_deliveries(log: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    Unlike its batch form, a stream's `dropDuplicates` sends all copies of a row to one task, so
+    the copies that arrive together are dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    # The state compares bytes, and adding zero turns -0.0 into 0.0.
+    log = log.withColumn("probability", F.col("probability") + 0.0)
+    return log.mapInArrow(drop_nearby_copies, log.schema).dropDuplicates()
+
+
 def hourly_logloss(
     log: DataFrame, impressions: DataFrame, output: str, interval: str | None = None
 ) -> StreamJob:
@@ -103,8 +125,10 @@ def hourly_logloss(
         sums = [F.sum(name).alias(name) for name in ("n_rows", "n_clicks", "loss")]
         return rows.groupBy("model_name", "hour_start").agg(*sums)
 
-    rows = valid_predictions(log).where(F.col("scored_at").isNotNull()).dropDuplicates()
-    schema = "model_name string, hour_start timestamp_ntz, n_rows bigint, n_clicks bigint, loss double"
+    rows = _first_deliveries(valid_predictions(log).where(F.col("scored_at").isNotNull()))
+    schema = (
+        "model_name string, hour_start timestamp_ntz, n_rows bigint, n_clicks bigint, loss double"
+    )
     with session_setting(log.sparkSession, STATE_STORE_SETTING, ON_DISK_STATE_STORE):
         sums = write_to_table(rows, f"{output}/losses", schema, interval, score, add_up)
     logloss = F.col("loss") / F.col("n_rows")

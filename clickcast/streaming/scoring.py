@@ -13,7 +13,8 @@ from clickcast.operators.evaluation import valid_predictions
 from clickcast.operators.parsing import LineFormat
 from clickcast.operators.scaling import Scaler
 from clickcast.operators.vocabulary import Vocabulary, mask_unseen
-from clickcast.sources.tables import SCHEMAS
+from clickcast.runtime import shuffle_partitions
+from clickcast.sources.tables import SCHEMAS, spread
 from clickcast.streaming.ingest import LINE_KEYS
 from clickcast.streaming.runner import StreamJob, append_to_files, write_to_table
 
@@ -29,7 +30,9 @@ def score_with_linear_models(
 
     The scaler is frozen, so a row's score does not depend on what arrives with it.
     """
-    scored = models.score(impressions, scaler, ["row_id"]).drop("margin")
+    # A batch may be a single file, and hashing a row costs far more than moving it.
+    rows = impressions.repartition(shuffle_partitions(impressions.sparkSession), "row_id")
+    scored = models.score(rows, scaler, ["row_id"]).drop("margin")
     return append_to_files(scored, f"{output}/predictions", interval)
 
 
@@ -49,7 +52,8 @@ def score_lines_with_trees(
     probability = sigmoid(ensemble.margin()).alias("probability")
 
     def score(batch: DataFrame) -> DataFrame:
-        return mask_unseen(batch, LINE_KEYS, levels).select(*LINE_KEYS, "n_masked", probability)
+        masked = mask_unseen(spread(batch, "line_pos"), LINE_KEYS, levels)
+        return masked.select(*LINE_KEYS, "n_masked", probability)
 
     schema = "file_name string, line_pos bigint, n_masked int, probability double"
     rows = line_format.parse(lines, LINE_KEYS)

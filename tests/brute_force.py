@@ -49,7 +49,8 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def mean_loss(probabilities: np.ndarray, labels: np.ndarray) -> float:
-    return float(-np.log(np.where(labels == 1, probabilities, 1 - np.asarray(probabilities))).mean())
+    likelihoods = np.where(labels == 1, probabilities, 1 - np.asarray(probabilities))
+    return float(-np.log(likelihoods).mean())
 
 
 def standardize(rows: list[dict], by: list[dict], ddof: int = 0) -> list[dict]:

@@ -50,7 +50,8 @@ def _rows(draw: random.Random, count: int, later: bool) -> list[dict]:
     rows[1:8] = [dict(rows[0]) for _ in range(7)]
     rows[8] = dict.fromkeys(CLICK_LOG.features)
     if later:
-        rows[9] = dict.fromkeys(CLICK_LOG.numbers, 10**12) | dict.fromkeys(CLICK_LOG.categories, "?")
+        rows[9] = dict.fromkeys(CLICK_LOG.numbers, 10**12)
+        rows[9] |= dict.fromkeys(CLICK_LOG.categories, "?")
     for place, row in enumerate(rows):
         odds = 2.0 * (row["c1"] == "hot") + 1.5 * ((row["i1"] or 0) > 0) - 2.0 * (row["c9"] == "x")
         row["label"] = int(draw.random() < 1 / (1 + math.exp(1.2 - odds)))

@@ -45,6 +45,22 @@ def test_boost_with_own_stages_and_settings(run, tmp_path):
     assert_site_a_is_likelier(tmp_path.glob("boosted/round-2-*/predictions_2.csv"))
 
 
+def test_encode_once_then_tune_and_boost(run, tmp_path):
+    run("encode", "train test encoded", "--n-slots 256")
+    features, sized = str(tmp_path / "encoded/features"), ["--n-slots", "256"]
+    grid = "--max-depths 2 --gammas 1 --min-child-weights 1 --round-counts 2 --n-folds 2"
+    main(["tune-encoded", features, str(tmp_path / "tuned"), *sized, *grid.split()])
+    (result,) = pq.read_table(tmp_path / "tuned/results").to_pylist()
+    assert result["best_round"] == 2 and result["logloss"] < 0.4
+
+    boost = ["boost-encoded", features, str(tmp_path / "boosted"), "--stages", "2", "--eta", "0.5"]
+    with pytest.raises(ValueError, match="256 slots, not 65536"):
+        main(boost)
+    main([*boost, *sized])
+    assert_site_a_is_likelier(tmp_path.glob("boosted/round-2-*/predictions_2.csv"))
+    assert not list(tmp_path.glob("boosted/*/features"))
+
+
 def test_ingest_and_tune(run, tmp_path):
     run("follow", "train typed")
     grid = "--max-depths 2 --gammas 1 --min-child-weights 1 --round-counts 2 600 --n-folds 2"

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clickcast.models.sums import sum_vector
 from clickcast.operators.joins import salted_join
+from clickcast.operators.onehot import fit_dictionary, onehot_encode
 from clickcast.operators.ordering import number_rows, total_before
 from clickcast.queries import categories, evaluation, hashing, ingest, linear, sampling, trees
-from clickcast.runtime import shared_folder
+from clickcast.runtime import BROADCAST_SETTING, session_setting, shared_folder
 from clickcast.sources.scratch import ScratchTable
+from tests.comparison import assert_same_table
 
 
 def physical_plan(rows) -> str:
@@ -77,7 +79,9 @@ def test_vector_sums_are_exact_and_survive_losing_the_cache(spark, either_size):
         trees.cv_early_stopping,
     ],
 )
-def test_no_rows_pass_through_one_partition_or_a_cross_join(spark, odd_folder, cluster_sized, query):
+def test_no_rows_pass_through_one_partition_or_a_cross_join(
+    spark, odd_folder, cluster_sized, query
+):
     plan = physical_plan(query(spark, odd_folder))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan)
 
@@ -100,6 +104,23 @@ def test_rows_are_hashed_or_scored_in_a_single_python_call(spark, odd_folder, qu
     assert plan.count("ArrowEvalPython") == n_inputs
 
 
+def test_a_vocabulary_that_fits_the_limit_is_looked_up_without_a_shuffle(odd):
+    dictionary = fit_dictionary(odd.read("impressions"))
+    plan = physical_plan(onehot_encode(odd.read("new_impressions"), ["row_id"], dictionary))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_a_vocabulary_over_the_limit_finds_frequent_and_rare_values_alike(spark, odd):
+    def encode():
+        dictionary = fit_dictionary(odd.read("impressions"))
+        return onehot_encode(odd.read("new_impressions"), ["row_id"], dictionary)
+
+    with session_setting(spark, BROADCAST_SETTING, "20000"):
+        in_two_parts = encode()
+    assert "SortMergeJoin" in physical_plan(in_two_parts)
+    assert_same_table(in_two_parts.toArrow(), encode().toArrow())
+
+
 def test_evaluation_reads_only_ids_and_labels_of_the_impressions(spark, odd_folder):
     plan = physical_plan(evaluation.calibration_bins(spark, odd_folder))
     assert "ReadSchema: struct<row_id:bigint,label:int>" in plan

@@ -47,7 +47,8 @@ def test_fit_comes_close_to_the_minimum_of_its_objective(spark, odd_folder):
 
 def test_grid_search_measures_each_penalty_and_marks_the_best(spark, odd_folder):
     results = linear.logreg_grid_search(spark, odd_folder).collect()
-    assert [row[:4] for row in results] == [(1, 1e-3, 300, 240), (2, 0.1, 300, 240), (3, 10, 300, 240)]
+    settings = [row[:4] for row in results]
+    assert settings == [(1, 1e-3, 300, 240), (2, 0.1, 300, 240), (3, 10, 300, 240)]
     lowest = min(row.valid_logloss for row in results)
     for row in results:
         assert row.is_best == (row.valid_logloss == lowest)

@@ -15,7 +15,8 @@ from tests.brute_force import read_rows
 
 def labelled(spark, n_others, n_clicks):
     ids = spark.range(n_others + n_clicks, numPartitions=5)
-    return ids.select((F.col("id") * 7 - 99).alias("row_id"), (F.col("id") < n_clicks).cast("int").alias("label"))
+    label = (F.col("id") < n_clicks).cast("int")
+    return ids.select((F.col("id") * 7 - 99).alias("row_id"), label.alias("label"))
 
 
 def in_id_order(result):
@@ -82,7 +83,8 @@ def test_samples_are_the_first_rows_of_the_shuffle(spark, small_folder):
 
 @pytest.mark.parametrize(("n_rows", "size"), [(0, 5), (9, 0), (9, 1), (5000, 4999)])
 def test_sample_sizes_at_the_edges(spark, n_rows, size):
-    assert sampling.sample_rows(labelled(spark, n_rows, 0), "row_id", size).count() == min(n_rows, size)
+    sample = sampling.sample_rows(labelled(spark, n_rows, 0), "row_id", size)
+    assert sample.count() == min(n_rows, size)
 
 
 def test_fold_sizes_differ_by_at_most_one(spark):

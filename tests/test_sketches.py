@@ -38,7 +38,8 @@ def test_cross_cardinalities_and_frequent_values(spark, folder):
     distinct = Counter(feature_id for feature_id, _ in counts if feature_id >= 39)
     assert_close({row.feature_id: row.approx_values for row in crosses}, distinct)
 
-    frequent = {row[:2]: row[2] for row in sketches.approx_frequent_crosses(spark, folder).collect()}
+    reported = sketches.approx_frequent_crosses(spark, folder).collect()
+    frequent = {row[:2]: row[2] for row in reported}
     assert {pair for pair, count in counts.items() if count >= 0.01 * len(rows)} <= frequent.keys()
     for pair, estimate in frequent.items():
         assert counts[pair] >= 0.005 * len(rows)

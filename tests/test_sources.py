@@ -24,7 +24,7 @@ def lines_table(spark, texts):
 
 
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
-def test_text_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, split_bytes):
+def test_text_lines_are_numbered_in_order_however_files_are_split(spark, tmp_path, split_bytes):
     files = {
         "a b+%.txt": ["first", "", "café"],
         "b.txt": [""] * 300 + [f"line {k}" for k in range(100)],
@@ -54,7 +54,8 @@ def test_categories_are_read_exactly_as_written(spark):
 
 def test_inferred_types_are_the_narrowest_that_fit(spark):
     rows = parse_inferred(lines_table(spark, ["1\t2\tx\t", "-07\t2.5\t3\t", "short"]), 4)
-    assert rows.dtypes[1:] == [("X1", "bigint"), ("X2", "double"), ("X3", "string"), ("X4", "string")]
+    expected = [("X1", "bigint"), ("X2", "double"), ("X3", "string"), ("X4", "string")]
+    assert rows.dtypes[1:] == expected
     assert rows.collect() == [(0, 1, 2.0, "x", None), (1, -7, 2.5, "3", None)]
 
 
@@ -135,7 +136,8 @@ def test_merging_a_dictionary_again_moves_and_adds_nothing(odd, tmp_path):
 
 
 def test_file_statistics_count_late_and_repeated_files_once(odd, tmp_path):
-    for names in (["day_2.txt"], ["day_4.txt", "day_2.txt"], ["day_1.txt", "day_3.txt"], ["day_4.txt"]):
+    batches = ["day_2.txt"], ["day_4.txt", "day_2.txt"], ["day_1.txt", "day_3.txt"], ["day_4.txt"]
+    for names in batches:
         delivery = odd.read("train_lines").where(F.col("file_name").isin(names))
         running = merge_file_moments(delivery, str(tmp_path))
     assert_same_table(running.drop("sd_sample").toArrow(), run_sql(RUNNING_MOMENTS_SQL, odd.folder))

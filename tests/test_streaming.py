@@ -22,7 +22,7 @@ from clickcast.streaming import ingest, learning, monitors, scoring
 from tests import brute_force
 from tests.brute_force import labels_of, mean_loss, parse_lines, read_rows, sigmoid
 from tests.comparison import assert_same_table, run_sql
-from tests.odd_tables import to_arrow
+from tests.odd_tables import START, to_arrow
 
 
 def ingest_lines(stream, tables, output):
@@ -96,6 +96,18 @@ def test_restarts_and_replays_lose_and_repeat_nothing(spark, odd, tmp_path, star
     assert_same_table(result.select(expected.column_names).toArrow(), expected)
 
 
+def test_a_flood_of_copies_counts_once_and_is_not_shuffled(spark, odd, tmp_path):
+    row_id = read_rows(odd.folder, "impressions")[0]["row_id"]
+    row = {"row_id": row_id, "model_name": "m", "scored_at": START}
+    copies = [row | {"probability": zero} for zero in (0.0, -0.0)] * 2000
+    pq.write_table(to_arrow("prediction_log", copies), tmp_path / "prediction_log.parquet")
+    stream = Tables(spark, tmp_path).stream("prediction_log")
+    job = hourly_logloss(stream, odd, str(tmp_path / "output"))
+    assert [row.n_rows for row in job.result().collect()] == [1]
+    (state,) = job.queries[0].recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def expected_steps(folder: str) -> list[tuple]:
     lines, weights, steps = parse_lines(folder, "train_lines", as_text=True), {}, []
     for t, name in enumerate(sorted({line["file_name"] for line in lines}), start=1):
