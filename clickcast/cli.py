@@ -13,6 +13,7 @@ from clickcast.layout import CLICK_LOG, Layout
 from clickcast.models.trees.growth import BoostParams
 from clickcast.plans import ingest, linear_jobs, tree_jobs
 from clickcast.plans.boosting_run import Schedule
+from clickcast.queries import catalog
 from clickcast.runtime import build_session
 from clickcast.sources.lines import stream_lines
 from clickcast.streaming.ingest import ingest_lines
@@ -26,6 +27,7 @@ PATHS = {
     "features_path": "the folder of features that the encode job wrote",
     "models_path": "folder with linear_models.parquet and linear_weights.parquet",
     "trees_path": "Parquet table of tree nodes",
+    "warehouse_path": "folder with one <table>.parquet per table",
     "output": "folder to write to",
 }
 
@@ -40,6 +42,11 @@ def _following(start: Callable[..., StreamJob]) -> Callable:
     return follow
 
 
+def _run_query(spark: SparkSession, name: str, warehouse_path: str, output: str) -> None:
+    """Run a ready-made report or model run on a warehouse, and write its result as Parquet."""
+    catalog()[name](spark, warehouse_path).write.parquet(output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickcast", description="Click-through-rate jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -51,11 +58,12 @@ def _parser() -> argparse.ArgumentParser:
             help=summary.replace("%", "%%"),
             description=summary,
             argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         sub.set_defaults(job=job)
         for path in (*paths, "output"):
             sub.add_argument(path, help=PATHS[path])
-        if set(paths) - {"features_path"}:
+        if set(paths) & {"train_path", "test_path", "rows_path"}:
             widths = f"{len(CLICK_LOG.numbers)} {len(CLICK_LOG.categories)}"
             names = ("NUMBERS", "CATEGORIES")
             sub.add_argument("--layout", nargs=2, type=int, metavar=names, help=f"default {widths}")
@@ -117,6 +125,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, start in [("follow", ingest_lines), ("learn-online", learn_from_files)]:
         sub = command(name, _following(start), "train_path")
         sub.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
+
+    sub = command("query", _run_query, "warehouse_path")
+    sub.add_argument("--name", required=True, choices=catalog(), metavar="NAME", help="see below")
+    purposes = (f"{name}\n    {query.__doc__}" for name, query in catalog().items())
+    sub.epilog = "\n".join(purposes)
     return parser
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickcast.functions.terms import quoted
+from clickcast.functions.terms import integer_array, quoted
 
 MAX_BUCKETS = 2**30
 
@@ -25,14 +26,10 @@ def levels(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(map(_level_sql, names))})")
 
 
-def crosses(texts: Column) -> Column:
+def crosses(texts: Column, n_texts: int) -> Column:
     """Each text followed directly by itself and by each later text of the array."""
-
-    def with_later(left: Column, place: Column) -> Column:
-        later = F.slice(texts, place + 1, F.size(texts))
-        return F.transform(later, lambda right: F.concat(left, right))
-
-    return F.flatten(F.transform(texts, with_later))
+    lefts, rights = map(integer_array, zip(*combinations_with_replacement(range(n_texts), 2)))
+    return F.zip_with(lefts, rights, lambda left, right: F.concat(texts[left], texts[right]))
 
 
 def token(text: Column, feature_id: Column) -> Column:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,9 +58,11 @@ class HashedModel:
         return spark.createDataFrame(pa.table({"slot": slots, "weight": self.weights}))
 
 
-def _examples(rows: DataFrame, hasher: QuadraticHasher) -> DataFrame:
-    features = to_ml_vector(hasher.vector(), hasher.size)
-    return rows.select(checked_label(F.col("label")).alias("label"), features.alias("features"))
+def _examples(rows: DataFrame, hasher: QuadraticHasher) -> AbstractContextManager[DataFrame]:
+    """Hash the rows once. They stay on disk, as the solver needs the memory for its own copy."""
+    features = to_ml_vector(hasher.vector(), hasher.size).alias("features")
+    examples = rows.select(checked_label(F.col("label")).alias("label"), features)
+    return cached(examples, StorageLevel.DISK_ONLY)
 
 
 def _fit(examples: DataFrame, penalty: float, tolerance: float) -> np.ndarray:
@@ -89,7 +92,7 @@ def fit_logistic(
     The objective is the mean log loss plus `penalty` / 2 times the squared length of the weights,
     each multiplied by its slot's standard deviation. A constant slot weighs 0.
     """
-    with cached(_examples(rows, hasher)) as examples:
+    with _examples(rows, hasher) as examples:
         return HashedModel(hasher, _fit(examples, penalty, tolerance))
 
 
@@ -132,7 +135,7 @@ def search_penalties(
     hasher: QuadraticHasher = QuadraticHasher(),
 ) -> Search:
     """Fit every combination on one encoding of `train`, and measure each on `valid`."""
-    with cached(_examples(train, hasher)) as examples:
+    with _examples(train, hasher) as examples:
 
         def attempt(setting: tuple[float, float]) -> Candidate:
             model = HashedModel(hasher, _fit(examples, *setting))
@@ -156,7 +159,7 @@ def sweep_hash_sizes(
 
     def attempt(setting: tuple[int, bool]) -> tuple:
         hasher = QuadraticHasher(layout, *setting)
-        with cached(_examples(train, hasher)) as examples:
+        with _examples(train, hasher) as examples:
             (hits,) = examples.select(Summarizer.numNonZeros(F.col("features"))).first()
             model = HashedModel(hasher, _fit(examples, penalty, TOLERANCE))
         used_buckets = np.count_nonzero(hits.toArray()[layout.n_numeric_terms :])

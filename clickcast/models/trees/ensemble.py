@@ -96,7 +96,7 @@ class Ensemble:
         return cls.from_table(spark.read.schema(TREE_NODES_SCHEMA).parquet(folder))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.to_table(spark).write.parquet(folder)
+        self.to_table(spark).coalesce(1).write.parquet(folder)
 
     def margins(self, rounds: Sequence[int]) -> Column:
         """An array of each row's margin after each of the given rounds, from one walk."""

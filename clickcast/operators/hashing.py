@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +17,12 @@ from clickcast.functions.vectors import SPARSE_VECTOR, from_matrices, nest
 from clickcast.layout import CLICK_LOG, Layout
 from clickcast.operators.scaling import Scaler
 
+try:
+    # On short texts, CPython's own MD5 takes half as long as setting up OpenSSL's for each.
+    from _md5 import md5
+except ImportError:
+    from hashlib import md5
+
 # The default hash sizes of the linear models and of the tree models.
 QUADRATIC_BUCKETS = 2**17
 DESIGN_SLOTS = 2**16
@@ -142,7 +147,7 @@ class QuadraticHasher:
         self, batch: pa.StructArray
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Per feature: its distinct tokens, their keys, and which of them each row has."""
-        md5, n, bits = hashlib.md5, self.n_buckets, self._digest_bits
+        n, bits = self.n_buckets, self._digest_bits
         for feature_id, texts in batch_texts(batch, self.layout, self.with_crosses):
             tokens = _concat(texts.dictionary, pa.scalar(b"%d" % feature_id, pa.large_binary()))
             digests = [md5(token).digest() for token in tokens.to_numpy(zero_copy_only=False)]
@@ -151,7 +156,10 @@ class QuadraticHasher:
             yield tokens, buckets << bits | high >> (64 - bits), texts.indices.to_numpy()
 
     def _bucket_counts(self, batch: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's sorted buckets, with the count at a bucket's first place and 0 after it."""
+        """Each row's sorted buckets, with the count at a bucket's first place and 0 after it.
+
+        Equal keys are one token and count once. Different tokens in one bucket add up.
+        """
         keys = np.array([keys[codes] for _, keys, codes in self._hashed_tokens(batch)], np.uint64)
         keys = np.ascontiguousarray(keys.reshape(-1, len(batch)).T)
         keys.sort(axis=1)

@@ -3,3 +3,23 @@
 Where SQL can state a query's result, a DuckDB statement stands beside the query, and the tests
 compare the two. Queries that write put their output in a new folder under the shared one.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    modules = (f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"] and name[0] != "_"
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcast.layout import CLICK_LOG
 from clickcast.sources.files import Files
@@ -42,12 +43,13 @@ SCHEMAS = {
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that may leave some idle. Larger scans stay as read.
-
-    A scan with at most one task per core is also small enough to shuffle cheaply.
-    """
+    """Deal out a scan that would leave half the cores idle. Larger scans stay as read."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    n_tasks = scan.rdd.getNumPartitions()
+    if cores / 2 < n_tasks <= 2 * cores:
+        # Spark cuts files by size, but a task gets rows only if a Parquet row group falls to it.
+        n_tasks = len(scan.groupBy(F.spark_partition_id()).count().collect())
+    return scan.repartition(cores, key) if n_tasks <= cores / 2 else scan
 
 
 def stream_files(

@@ -67,3 +67,8 @@ def test_ingest_and_tune(run, tmp_path):
     run("tune-boosting", "typed/rows tuned", f"{grid} --id-column line_pos")
     results = pq.read_table(tmp_path / "tuned/results").sort_by("config_no")
     assert results["status"].to_pylist() == ["done", "rejected"]
+
+
+def test_run_a_warehouse_query_by_name(spark, odd_folder, tmp_path):
+    main(["query", odd_folder, str(tmp_path / "rates"), "--name", "unseen_level_rates"])
+    assert pq.read_table(tmp_path / "rates").num_rows == 26

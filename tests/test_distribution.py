@@ -7,6 +7,8 @@ from contextlib import closing
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from clickcast.operators.ordering import number_rows, total_before
 from clickcast.queries import categories, evaluation, hashing, ingest, linear, sampling, trees
 from clickcast.runtime import BROADCAST_SETTING, session_setting, shared_folder
 from clickcast.sources.scratch import ScratchTable
+from clickcast.sources.tables import spread
 from tests.comparison import assert_same_table
 
 
@@ -104,6 +107,16 @@ def test_rows_are_hashed_or_scored_in_a_single_python_call(spark, odd_folder, qu
     assert plan.count("ArrowEvalPython") == n_inputs
 
 
+@pytest.mark.parametrize(("n_row_groups", "is_dealt_out"), [(1, True), (200, False)])
+def test_a_scan_is_dealt_out_only_if_cores_would_idle(spark, tmp_path, n_row_groups, is_dealt_out):
+    path = tmp_path / "ids.parquet"
+    pq.write_table(pa.table({"id": range(200_000)}), path, 200_000 // n_row_groups)
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        rows = spread(spark.read.parquet(str(path)), "id")
+        assert ("Exchange" in physical_plan(rows)) == is_dealt_out
+        assert largest_share(rows) < 2 / spark.sparkContext.defaultParallelism
+
+
 def test_a_vocabulary_that_fits_the_limit_is_looked_up_without_a_shuffle(odd):
     dictionary = fit_dictionary(odd.read("impressions"))
     plan = physical_plan(onehot_encode(odd.read("new_impressions"), ["row_id"], dictionary))
