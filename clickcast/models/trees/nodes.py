@@ -42,6 +42,11 @@ def new_leaves(node_nos: np.ndarray | list[int]) -> np.ndarray:
     return nodes
 
 
+def depth(tree: np.ndarray) -> int:
+    """The most tests between the root and a leaf."""
+    return int(tree["node_no"][-1]).bit_length() - 1
+
+
 def left_children(tree: np.ndarray) -> np.ndarray:
     """The place of each test's left child, which its right child follows. A leaf gives its own."""
     children = np.searchsorted(tree["node_no"], 2 * tree["node_no"])
@@ -64,7 +69,7 @@ def walk(
     high = np.where(is_test, tree["value"] + tree["equals"], np.nan)
     missing_right = is_test & ~tree["missing_left"]
     children, read = left_children(tree), reader(tree["feature"])
-    for _ in range(int(tree["node_no"][-1]).bit_length() - 1):
+    for _ in range(depth(tree)):
         values = read(places)
         if visit:
             visit(places, values)

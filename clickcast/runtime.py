@@ -24,9 +24,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training runs many short Python tasks, and these sockets connect faster than TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# Training runs many short Python tasks, and these sockets connect faster than TCP. A cluster's
+# container folders can have paths too long for them.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(
@@ -36,6 +37,8 @@ def build_session(
     builder = SparkSession.builder.appName("clickcast")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_DEFAULTS)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
