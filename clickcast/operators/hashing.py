@@ -41,7 +41,7 @@ def hashed_design(
     indices, values = F.col("_sparse.indices"), F.col("_sparse.values")
     non_zero = {
         "slots": F.filter(indices, lambda _, place: values[place] != 0),
-        "slot_values": F.filter(values, lambda value: value != 0),
+        "slot_values": F.array_remove(values, 0.0),
     }
     return (
         hashed.withColumn("_sparse", F.unwrap_udt("_ml"))

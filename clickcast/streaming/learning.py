@@ -77,7 +77,8 @@ class OnlineModel:
         line_format = LineFormat(True, self._layout)
         rows = line_format.parse(spread(lines, "line_pos"), LINE_KEYS, number_type="string")
         with closing(ScratchTable(self._spark, "arrivals")) as table:
-            good = table.replace(rows)
+            # Sorted, each step can skip the stored rows of the other files.
+            good = table.replace(rows.sortWithinPartitions("file_name"))
             names = {row.file_name for row in good.select("file_name").distinct().collect()}
             for name in sorted(names - {step.file_name for step in self.steps()}):
                 self._step(name, good.where(F.col("file_name") == name))
