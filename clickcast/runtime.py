@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +62,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+class _ByValue:
+    """Pickles an object together with its classes, and unpickles as that object."""
+
+    def __init__(self, value: object):
+        self.data = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self.data,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a bounded size, also to executors that lack this package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
