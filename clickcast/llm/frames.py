@@ -42,10 +42,9 @@ def packed(docs: DataFrame) -> DataFrame:
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were packed, then the results, which replace columns of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    # The results come first, since inside a lambda an unpacked name would hide one that they use.
+    computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

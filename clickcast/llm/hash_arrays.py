@@ -23,7 +23,8 @@ def _split(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_rows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, and for each row its number among them."""
-    encoded = pa.array(sequence_hashes([mix(c.astype(np.uint64)) for c in counts.T])).dictionary_encode()
+    row_hashes = sequence_hashes([mix(column.astype(np.uint64)) for column in counts.T])
+    encoded = pa.array(row_hashes).dictionary_encode()
     codes = encoded.indices.to_numpy()
     rows = np.empty((len(encoded.dictionary), counts.shape[1]), np.int64)
     rows[codes] = counts
@@ -38,7 +39,7 @@ def write_shard(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
     starts = offsets_of(np.bincount(slots, minlength=N_SLOTS)).astype(np.uint32)
     arrays = {"starts": starts, "tails": tails, "codes": codes[order], "rows": rows.ravel()}
     batch = pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+        {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     )
     with publish(uri) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)

@@ -177,9 +177,9 @@ def read_archives(
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archives = (archive for batch in batches for archive in batch["path"].to_pylist())
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
         rows, n_bytes = [], 0
-        for entry in (entry for archive in archives for entry in _entries(archive, max_record_bytes)):
+        for entry in (entry for path in paths for entry in _entries(path, max_record_bytes)):
             rows.append(entry)
             n_bytes += 1000 + len(entry.get("payload", b""))
             if n_bytes >= BATCH_BYTES:
