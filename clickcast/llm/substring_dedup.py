@@ -78,12 +78,14 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "variant", "start"]
     salt = F.pmod(F.xxhash64("doc_id", "variant"), F.lit(shuffle_partitions(units.sparkSession)))
 
-    def ranked(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        return rows.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
-
-    heats = ranked(units, "digest", salt)
-    final = ranked(heats.where("place = 1"), "digest")
-    return heats.unionByName(final).where("place > 1").select("doc_id", "variant", "start", "end")
+    def is_later(group: Column) -> Column:
+        return F.rank().over(Window.partitionBy("digest", group).orderBy(*order)) > 1
+
+    # Those that lost keep their salt, and so stay spread out while the winners meet.
+    lost = F.col("lost")
+    ranked = units.withColumn("lost", is_later(salt))
+    ranked = ranked.withColumn("lost", lost | is_later(F.when(lost, salt)))
+    return ranked.where(lost).select("doc_id", "variant", "start", "end")
 
 
 def _merged_spans(spans: DataFrame) -> DataFrame:
