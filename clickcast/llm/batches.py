@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+# The arrays made from this much text stay in the processor's cache.
+SLICE_BYTES = 1 << 17
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -62,15 +63,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """The stable sorting order of 64-bit hashes.
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable sorting order of 64-bit hashes, and the hashes in that order.
 
-    Sorting their high bits together with the positions is several times faster than `argsort`,
+    Sorting their leading bits together with the positions is several times faster than `argsort`,
     which then only has to settle the few near ties.
     """
-    low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    if not len(hashes):
+        return np.zeros(0, np.int64), hashes
+    low, packed = np.uint64((1 << len(hashes).bit_length()) - 1), hashes - hashes.min()
+    packed <<= np.uint64(64 - int(packed.max() | 1).bit_length())
+    packed &= ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    hashes = hashes.take(order)
+
+    unsettled = np.unique(packed[1:][hashes[1:] < hashes[:-1]] & ~low)
+    firsts = np.searchsorted(packed, unsettled)
+    sizes = np.searchsorted(packed, unsettled | low, "right") - firsts
+    ties = np.repeat(firsts, sizes) + places(sizes)
+    settled = ties[np.argsort(hashes[ties], kind="stable")]
+    order[ties], hashes[ties] = order[settled], hashes[settled]
+    return order, hashes
 
 
 def hash_range(hashes: np.ndarray, n_ranges: int | np.ndarray) -> np.ndarray:
@@ -83,7 +98,9 @@ def sequence_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One hash per row of several columns of hashes. A single column stands for itself."""
     hashes = columns[0]
     for column in columns[1:]:
-        hashes = mix(hashes * GOLDEN + column)
+        hashes = hashes * GOLDEN
+        hashes ^= hashes >> np.uint64(32)
+        hashes += column
     return hashes
 
 
@@ -118,7 +135,7 @@ class Words:
         self.text_starts = offsets_of(lengths)
         in_word = (self.data != ord(" ")) & (self.data - np.uint8(ord("\t")) > 4)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
-        self.starts, self.ends = edges[::2], edges[1::2]
+        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.counts = np.diff(np.searchsorted(self.starts, self.text_starts))
         self.hashes = self._hashes()
 
@@ -132,7 +149,7 @@ class Words:
         long = np.flatnonzero(sizes > 8)
         n_more = (sizes[long] - 1) // 8
         word, skip = np.repeat(long, n_more), 8 * (places(n_more) + 1)
-        more = mix(eights[starts[word] + skip] & LOW_BYTES[np.minimum(sizes[word] - skip, 8)])
+        more = eights[starts[word] + skip] & LOW_BYTES[np.minimum(sizes[word] - skip, 8)]
         more = mix(more + skip.view(np.uint64) * GOLDEN)
         hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
         return hashes + sizes.view(np.uint64) * GOLDEN

@@ -9,7 +9,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-from clickcast.llm.batches import hash_order, run_starts
+from clickcast.llm.batches import run_starts, sort_hashes
 
 # The cost of one step of a vectorised binary probe, relative to merging one entry by the heap.
 PROBE_COST = 0.002
@@ -42,11 +42,10 @@ class InvertedIndex:
     """For every term of some sets, the sorted numbers of the sets that hold it."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        terms = np.concatenate(sets)
-        order = hash_order(terms)
-        starts = run_starts(terms[order])
+        order, terms = sort_hashes(np.concatenate(sets))
+        starts = run_starts(terms)
         self._n_sets = len(sets)
-        self._terms = terms[order[starts]]
+        self._terms = terms[starts]
         self._docs = np.repeat(np.arange(len(sets)), [len(terms) for terms in sets])[order]
         # All lists end to end form one sorted array, so one call can probe many of them.
         lists = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))

@@ -1,43 +1,41 @@
-"""Sorted arrays of hashes with a row of counts each, as Arrow files that workers memory-map.
+"""Sorted arrays of hashed keys with a row of counts each, as Arrow files that workers memory-map.
 
-A table is cut into shards by the high bits of the hashes. A shard sorts the low 48 bits, stores
-32 of them, and keeps where each value of the other 16 begins. Its few distinct rows of counts are
-stored once, so an entry takes about six bytes. In a shard of a million entries, an absent hash is
-taken for a present one less than once in 100 million lookups.
+Where keys lie densely, only their low 32 bits are stored, with a directory of where each value of
+the high bits begins. The few distinct rows of counts are stored once. An entry then takes five or
+six bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
-from clickcast.llm.batches import hash_order, mix, offsets_of, sequence_hashes
+from clickcast.llm.batches import offsets_of, sequence_hashes
 from clickcast.llm.task_files import map_file, publish
 
-N_SLOTS = 1 << 16
-
+TAIL_BITS = np.uint64(32)
 
-def _split(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> np.uint64(32)).astype(np.uint16).astype(np.int64), hashes.astype(np.uint32)
 
-
-def _distinct_rows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix, and for each row its number among them."""
-    row_hashes = sequence_hashes([mix(column.astype(np.uint64)) for column in counts.T])
+def _distinct_rows(counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of some columns and then a row of zeros, and the number of each row."""
+    row_hashes = sequence_hashes([column.view(np.uint64) for column in counts])
     encoded = pa.array(row_hashes).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    rows = np.empty((len(encoded.dictionary), counts.shape[1]), np.int64)
-    rows[codes] = counts
-    return rows, codes.astype(np.min_scalar_type(len(rows) - 1))
+    codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    rows = np.column_stack([np.append(column[examples], 0) for column in counts])
+    return rows, codes.astype(np.min_scalar_type(len(examples)))
 
 
-def write_shard(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
-    """Store distinct hashes, at least one, with a row of `counts` for each."""
-    order = hash_order(hashes << np.uint64(16))
-    slots, tails = _split(hashes[order])
+def write_shard(uri: str, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+    """Store sorted distinct keys, at least one, with columns of 64-bit counts."""
     rows, codes = _distinct_rows(counts)
-    starts = offsets_of(np.bincount(slots, minlength=N_SLOTS)).astype(np.uint32)
-    arrays = {"starts": starts, "tails": tails, "codes": codes[order], "rows": rows.ravel()}
+    arrays = {"keys": keys, "codes": codes, "rows": rows.ravel(), "shape": np.array(rows.shape)}
+    heads = (keys >> TAIL_BITS).view(np.int64)
+    if heads[-1] - heads[0] < len(keys):
+        starts = offsets_of(np.bincount(heads - heads[0])).astype(np.int32)
+        arrays |= {"keys": keys.astype(np.uint32), "first_head": heads[:1], "starts": starts}
     batch = pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     )
@@ -46,23 +44,30 @@ def write_shard(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
 
 
 class Shard:
-    """One stored shard. Its arrays point into the mapped file."""
+    """One stored shard, whose arrays point into the mapped file. The last of `rows` is zeros."""
 
     def __init__(self, uri: str):
         batch = pa.ipc.open_file(map_file(uri)).get_batch(0)
-        self._starts, self._tails, self._codes, self._rows = (
-            column.values.to_numpy() for column in batch.columns
-        )
+        self._arrays = {name: batch[name].values.to_numpy() for name in batch.column_names}
+        self.rows = self._arrays["rows"].reshape(self._arrays["shape"])
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's row, which is the last one if the key is absent."""
+        if "starts" in self._arrays:
+            places, found = self._search_tails(keys)
+        else:
+            places = np.searchsorted(self._arrays["keys"][:-1], keys)
+            found = self._arrays["keys"].take(places) == keys
+        return np.where(found, self._arrays["codes"].take(places), len(self.rows) - 1)
 
-    def look_up(self, hashes: np.ndarray, width: int) -> np.ndarray:
-        """The `width` counts of each hash, which are zeros if it is absent."""
-        slots, tails = _split(hashes)
-        place, end = self._starts[slots].astype(np.int64), self._starts[slots + 1].astype(np.int64)
+    def _search_tails(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stored, starts, tails = self._arrays["keys"], self._arrays["starts"], keys.astype(np.uint32)
+        slots = (keys >> TAIL_BITS).view(np.int64) - self._arrays["first_head"]
+        first, end = (starts.take(slots + k, mode="clip").astype(np.int64) for k in (0, 1))
+        places, last = first.copy(), end - 1
         # All binary searches step together, to the last entry that is not above what they seek.
-        for power in reversed(range(int((end - place).max()).bit_length())):
-            probe = place + (1 << power)
-            advance = (probe < end) & (self._tails.take(probe, mode="clip") <= tails)
-            place += advance * (1 << power)
-        found = (place < end) & (self._tails.take(place, mode="clip") == tails)
-        codes = self._codes.take(place, mode="clip")
-        return self._rows.reshape(-1, width).take(codes, axis=0) * found[:, None]
+        for power in reversed(range(int((last - first).max(initial=0)).bit_length())):
+            probed = stored.take(np.minimum(places + (1 << power), last))
+            places += (probed <= tails) * (1 << power)
+        places = np.minimum(places, last)
+        return places, (first < end) & (stored.take(places) == tails)

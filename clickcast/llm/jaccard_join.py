@@ -26,10 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clickcast.llm.batches import (
     Words,
     from_blobs,
-    hash_order,
     hash_range,
     offsets_of,
     run_starts,
+    sort_hashes,
     to_blobs,
 )
 from clickcast.llm.components import smallest_reachable
@@ -72,8 +72,8 @@ class Similarity:
 def _postings(texts: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (shingle, row) pairs of some texts, sorted."""
     shingles, counts = Words(texts["text"].combine_chunks()).windows(width)
-    order = hash_order(shingles)
-    shingles, rows = shingles[order], np.repeat(np.arange(len(texts)), counts)[order]
+    order, shingles = sort_hashes(shingles)
+    rows = np.repeat(np.arange(len(texts)), counts)[order]
     is_new = np.ones(len(rows), bool)
     is_new[1:] = (shingles[1:] != shingles[:-1]) | (rows[1:] != rows[:-1])
     return shingles[is_new], rows[is_new]
@@ -103,8 +103,8 @@ def _count_in_cell(width: int, n_buckets: int, texts: pa.Table) -> pa.Table:
 def _answer_cells(bucket: pa.Table) -> pa.Table:
     """Tell each cell how common its shingles are: 0 for one document, then on a log scale."""
     tags, lengths = from_blobs(bucket["tags"], np.uint32)
-    order = hash_order(tags.astype(np.uint64) << np.uint64(32))
-    starts = run_starts(tags[order])
+    order, tags = sort_hashes(tags.astype(np.uint64))
+    starts = run_starts(tags)
     totals = np.add.reduceat(from_blobs(bucket["counts"], np.uint32)[0][order], starts, dtype=float)
     levels = np.empty(len(tags), np.uint8)
     levels[order] = np.repeat(np.ceil(4 * np.log2(totals)), np.diff(starts, append=len(tags)))
@@ -136,7 +136,7 @@ def _describe_cell(
     shingles, rows = _postings(texts, width)
     levels, _ = from_blobs(answers.sort_by("bucket")["levels"], np.uint8)
     levels = np.repeat(levels, np.diff(run_starts(shingles), append=len(shingles)))
-    by_row = hash_order(rows.view(np.uint64) << np.uint64(32))
+    by_row, _ = sort_hashes(rows.view(np.uint64))
     cuts = np.cumsum(np.bincount(rows, minlength=len(texts)))[:-1]
     sets = zip(np.split(shingles[by_row], cuts), np.split(levels[by_row], cuts))
     described = [

@@ -6,33 +6,36 @@ shuffle and the workers of a machine share one copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm.batches import run_starts, run_sums, sequence_hashes, slices
-from clickcast.llm.frames import whole_text
+from clickcast.llm.batches import run_sums, slices
 from clickcast.llm.hash_arrays import Shard
-from clickcast.llm.ngram_counts import (
+from clickcast.llm.ngram_counts import count_bucket_tokens, count_ngrams
+from clickcast.llm.ngram_layout import (
     CONTEXTS,
     GRAMS,
-    SHARD_TOKENS,
-    WIDTHS,
-    ShardLayout,
-    count_ngrams,
-    token_histories,
+    TEXT_START,
+    Layout,
+    blocks,
+    buckets_of,
+    padded_tokens,
+    shard_name,
 )
 from clickcast.llm.task_files import is_mounted
 from clickcast.sources.files import Files
 
 MANIFEST = "model.json"
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-SCORING_BYTES = 4 << 20
+SHARD_TOKENS = 1 << 20
+SCORING_BYTES = 6 << 20
 # How many shards a task keeps open, if they are mapped and if they had to be read.
 MAX_MAPPED_SHARDS, MAX_READ_SHARDS = 16384, 32
 SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
@@ -54,16 +57,16 @@ def estimate_discounts(counted: Sequence[float]) -> list[float]:
 class KneserNeyModel:
     """A stored model. `tallies` has a row per n-gram length, and `empty` names unwritten shards."""
 
-    layout: ShardLayout
+    folder: str
+    bucket_tokens: list[int]
+    shard_tokens: int
     tallies: list[list[int]]
     empty: list[str]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
         files = Files(spark)
-        saved = files.read_json(f"{folder}/{MANIFEST}")
-        layout = ShardLayout(**saved["layout"] | {"folder": files.qualified(folder)})
-        return cls(layout, saved["tallies"], saved["empty"])
+        return cls(**files.read_json(f"{folder}/{MANIFEST}") | {"folder": files.qualified(folder)})
 
     @property
     def n_types(self) -> int:
@@ -82,13 +85,14 @@ class KneserNeyModel:
         Every input row gives one output row, also if it is repeated or its id is null. A null or
         empty text is just the end token. Other columns are ignored.
         """
-        capacity = MAX_MAPPED_SHARDS if is_mounted(self.layout.folder) else MAX_READ_SHARDS
+        layout, order = Layout(self.bucket_tokens, self.shard_tokens), len(self.tallies)
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            open_shard = lru_cache(capacity)(Shard)
+            tables = _MappedTables(self, layout)
             for batch in slices(batches, SCORING_BYTES):
-                columns, n_tokens = token_histories(batch["text"], len(self.tallies))
-                probabilities, counts = self._probabilities(open_shard, columns)
+                pieces = (padded_tokens(piece["text"], order) for piece in slices([batch]))
+                tokens, n_tokens = map(np.concatenate, zip(*pieces))
+                probabilities, counts = tables.probabilities(tokens)
                 unigrams = (counts + 1) / (self.n_tokens + self.n_types + 1)
                 yield pa.record_batch(
                     {
@@ -100,65 +104,87 @@ class KneserNeyModel:
                     }
                 )
 
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        scores = texts.mapInArrow(score_texts, SCORES)
+        scores = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_texts, SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
-    def _probabilities(
-        self, open_shard: Callable[[str], Shard], columns: list[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability after its history, and how often training saw the token."""
-
-        def look_up(kind: str, words: list[np.ndarray]) -> np.ndarray:
-            return self._look_up(open_shard, kind, words, columns[-2])
-
-        n_types, total, _, once, twice, *_ = self.tallies[0]
-        unigrams = look_up(GRAMS, columns[-1:])
-        no_context = np.array([[total, once, twice, n_types - once - twice]])
-        probabilities = self._interpolate(1, unigrams, no_context, 1 / (n_types + 1))
-        for length in range(2, len(columns) + 1):
-            grams = look_up(GRAMS, columns[-length:])
-            contexts = look_up(CONTEXTS, columns[-length:-1])
-            probabilities = self._interpolate(length, grams, contexts, probabilities)
-        return probabilities, unigrams[:, 1]
-
-    def _interpolate(
-        self, length: int, grams: np.ndarray, contexts: np.ndarray, shorter: np.ndarray | float
-    ) -> np.ndarray:
-        """Discount the counts and give what that frees to the shorter model.
-
-        After a context that training never saw, the shorter model decides alone.
+
+class _MappedTables:
+    """A task's view of a model. It maps each shard when it first needs it.
+
+    At each length, P = own * kept + passed * P of the length below. An n-gram gives what it `kept`
+    after discounting, and its context gives the two weights.
+    """
+
+    def __init__(self, model: KneserNeyModel, layout: Layout):
+        self._model, self._layout, self._empty = model, layout, set(model.empty)
+        self._discounts = [np.array([0, *estimate_discounts(row[3:])]) for row in model.tallies]
+        capacity = MAX_MAPPED_SHARDS if is_mounted(model.folder) else MAX_READ_SHARDS
+        self._shard = lru_cache(capacity)(self._open)
+
+    def probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token but the start marks: its probability, and how often training saw it.
+
+        Tokens are visited by bucket, which reads the shards front to back. The place of a token has
+        its own counts, and all that the longer n-grams say about the token after it.
+        """
+        order = len(self._model.tallies)
+        padded, owners = np.append(tokens, TEXT_START), tokens[order - 2 :]
+        by_bucket = np.argsort(buckets_of(owners).astype(np.uint16), kind="stable")
+        terms = np.empty((len(owners), 4))
+        for places in (by_bucket[block] for block in blocks(len(owners))):
+            words = [padded[k:].take(places) for k in range(order)]
+            terms[places] = np.column_stack(self._terms(words))
+
+        n_types, total, _, once, twice, *_ = self._model.tallies[0]
+        own, passed = self._weights(1, np.array([[total, once, twice, n_types - once - twice]]))
+        kept, raw, longer, share = terms.T
+        probabilities = longer[:-1] + share[:-1] * (own * kept[1:] + passed / (n_types + 1))
+        is_token = tokens[order - 1 :] != TEXT_START
+        return probabilities[is_token], raw[1:][is_token]
+
+    def _terms(self, words: list[np.ndarray]) -> list[np.ndarray]:
+        """Per window: (kept, raw) of its last word but one, and (longer, share) of its last word.
+
+        The last word's probability is `longer` plus `share` times its probability on its own.
         """
-        discounts = np.array([0, *estimate_discounts(self.tallies[length - 1][3:])])
-        counts, totals = grams[:, 0], contexts[:, 0]
-        freed = sum(discounts[k] * contexts[:, k] for k in (1, 2, 3))
-        mass = counts - discounts[np.minimum(counts, 3)] + freed * shorter
-        return np.where(totals > 0, mass / np.maximum(totals, 1), shorter)
-
-    def _look_up(
-        self,
-        open_shard: Callable[[str], Shard],
-        kind: str,
-        words: list[np.ndarray],
-        previous: np.ndarray,
-    ) -> np.ndarray:
-        hashes, empty = sequence_hashes(words), set(self.empty)
-        shards = self.layout.shards(len(words), hashes, previous)
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        counts = np.zeros((len(hashes), WIDTHS[kind]), np.int64)
-        for rows in np.split(order, run_starts(shards[order])[1:]):
-            name = self.layout.name(kind, len(words), shards[rows[0]])
-            if name not in empty:
-                shard = open_shard(f"{self.layout.folder}/{name}")
-                counts[rows] = shard.look_up(hashes[rows], WIDTHS[kind])
-        return counts
+        longer, share = 0.0, 1.0
+        for length in range(2, len(words) + 1):
+            own, passed = self._look_up(CONTEXTS, words[-length:-1], unseen=(0.0, 1.0))
+            (kept,) = self._look_up(GRAMS, words[-length:], unseen=(0.0,))
+            longer, share = own * kept + passed * longer, passed * share
+        return [*self._look_up(GRAMS, words[-2:-1], unseen=(0.0, 0.0)), longer, share]
+
+    def _look_up(self, kind: str, words: list[np.ndarray], unseen: tuple) -> list[np.ndarray]:
+        keys = self._layout.keys(kind, words)
+        results = [np.full(len(keys), value) for value in unseen]
+        for number, places in self._layout.group(keys):
+            if (name := shard_name(kind, len(words), number)) not in self._empty:
+                shard, columns = self._shard(kind, len(words), name)
+                rows = shard.look_up(keys.take(places))
+                for result, column in zip(results, columns):
+                    result[places] = column.take(rows)
+        return results
+
+    def _open(self, kind: str, length: int, name: str) -> tuple[Shard, list[np.ndarray]]:
+        """A shard, and what each of its distinct rows of counts comes to."""
+        shard = Shard(f"{self._model.folder}/{name}")
+        if kind == CONTEXTS:
+            return shard, self._weights(length + 1, shard.rows)
+        adjusted, discounts = shard.rows[:, 0], self._discounts[length - 1]
+        return shard, [adjusted - discounts[np.minimum(adjusted, 3)], shard.rows[:, -1] * 1.0]
+
+    def _weights(self, length: int, contexts: np.ndarray) -> list[np.ndarray]:
+        """After a context that training never saw, the length below decides alone."""
+        totals, own = contexts[:, 0], 1 / np.maximum(contexts[:, 0], 1)
+        freed = contexts[:, 1:] @ self._discounts[length - 1][1:]
+        return [own, np.where(totals > 0, freed * own, 1)]
 
 
 def train_kneser_ney(
     docs: DataFrame,
     folder: str,
     order: int = 3,
-    n_passes: int = 8,
+    n_passes: int = 2,
     shard_tokens: int = SHARD_TOKENS,
 ) -> KneserNeyModel:
     """Count every n-gram of every whole text, without pruning, into a new or empty shared folder.
@@ -175,9 +201,14 @@ def train_kneser_ney(
     files = Files(docs.sparkSession)
     if files.names(folder):
         raise FileExistsError(folder)
-    texts = docs.select(whole_text())
-    layout, tallies = count_ngrams(texts, files.qualified(folder), order, n_passes, shard_tokens)
-    empty = sorted(set(layout.names(order)) - set(files.names(folder)))
-    model = KneserNeyModel(layout, tallies.astype(np.int64).tolist(), empty)
+    texts, uri = docs.select("text"), files.qualified(folder)
+    bucket_tokens = count_bucket_tokens(texts)
+    tallies = count_ngrams(texts, uri, order, bucket_tokens, shard_tokens, n_passes)
+
+    shards = range(Layout(bucket_tokens, shard_tokens).n_shards)
+    tables = [(GRAMS, order), *product([GRAMS, CONTEXTS], range(1, order))]
+    names = {shard_name(*table, shard) for table in tables for shard in shards}
+    empty = sorted(names - set(files.names(folder)))
+    model = KneserNeyModel(uri, bucket_tokens, shard_tokens, tallies, empty)
     files.write_json(f"{folder}/{MANIFEST}", asdict(model))
     return model

@@ -1,18 +1,18 @@
 """Counting all n-grams of a corpus into the sharded tables that Kneser-Ney smoothing needs.
 
-For every length there is a table of n-grams with their (adjusted, raw) counts, and a table of
-contexts with (total, followers seen once, twice, more often). The longest n-grams are counted in
-the text. The task that finishes a shard stores it and passes on what it adds to the tables one
-word shorter. Everything is a sum under its own hash, so nothing is joined and no word is hot.
-
-All entries of two or more words depend only on n-grams with the same word before the predicted
-one. Counting therefore runs in passes, each for a share of these words, which divides the shuffle
-space that is needed at once.
+For every length there is a table of n-grams with their adjusted counts, and a table of contexts
+with (total, followers counted once, twice, more often). Single words also keep their raw counts.
+
+The longest n-grams are counted in the text and shuffled to their shards. The task that stores a
+shard derives its share of the tables one word shorter. It stores these too if its shard is whole,
+and otherwise they are summed in a further shuffle. Nothing is joined, and no word is hot.
+
+Counting runs in passes over ranges of buckets, which divides the shuffle space needed at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,27 +21,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickcast.llm.batches import (
-    Words,
-    from_blobs,
-    hash_order,
-    hash_range,
-    mix,
-    offsets_of,
-    places,
-    run_starts,
-    sequence_hashes,
-    slices,
-    to_blobs,
-)
+from clickcast.llm.batches import from_blobs, offsets_of, run_starts, slices, sort_hashes, to_blobs
 from clickcast.llm.frames import partition_sum, scratch_tables
 from clickcast.llm.hash_arrays import write_shard
+from clickcast.llm.ngram_layout import (
+    CONTEXTS,
+    GRAMS,
+    N_BUCKETS,
+    TEXT_END,
+    TEXT_START,
+    Layout,
+    buckets_of,
+    padded_tokens,
+    shard_name,
+)
 
-GRAMS, CONTEXTS, TALLIES = "grams", "contexts", "tallies"
-# Counts per entry. Tallies are (entries, adjusted total, raw total, entries counted 1, 2, 3, 4).
-WIDTHS = {GRAMS: 2, CONTEXTS: 4, TALLIES: 7}
-TEXT_START, TEXT_END = mix(np.array([1, 2], np.uint64))
-SHARD_TOKENS = 1 << 20
+# A table's tallies are its entries, their adjusted and raw totals, and those counted 1 to 4 times.
+TALLIES, N_TALLIES = "tallies", 7
+# A task sums and sends its n-grams whenever it has gathered this many.
+GATHERED_GRAMS = 1 << 20
+# Each pass is this share of the one before, which leaves room for the tables written meanwhile.
+PASS_RATIO = 0.6
 PARTS = pa.schema(
     {
         "kind": pa.string(),
@@ -53,149 +53,161 @@ PARTS = pa.schema(
 )
 
 
-def token_histories(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Columns with the `order - 1` tokens before each token and itself, and the tokens per text.
-
-    A text's tokens are its words and one end. Start marks fill the places before the first.
-    """
-    words = Words(texts)
-    n_tokens = words.counts + 1
-    bounds = offsets_of(words.counts + order)
-    padded = np.full(bounds[-1], TEXT_START)
-    padded[np.repeat(bounds[:-1] + order - 1, words.counts) + places(words.counts)] = words.hashes
-    padded[bounds[1:] - 1] = TEXT_END
-    firsts = np.repeat(bounds[:-1], n_tokens) + places(n_tokens)
-    return [padded[k:][firsts] for k in range(order)], n_tokens
+def _has_shorter(kind: str, length: int) -> bool:
+    """Nothing derives from a context or a single word, so their keys travel instead of words."""
+    return kind == GRAMS and length > 1
 
 
 @dataclass(frozen=True)
-class ShardLayout:
-    """Where the shards lie, and how many each pass has. Single words have `word_shards`."""
-
-    folder: str
-    pass_shards: list[int]
-    word_shards: int
-
-    def shards(self, length: int, hashes: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
-        """The shard of each entry. `previous` is its word before the predicted one."""
-        if length == 1:
-            return hash_range(hashes, self.word_shards)
-        sizes = np.array(self.pass_shards)
-        passes = hash_range(previous, len(sizes))
-        return offsets_of(sizes)[passes] + hash_range(hashes, sizes[passes])
-
-    def name(self, kind: str, length: int, shard: int) -> str:
-        return f"{kind}-{length}-{shard}.arrow"
-
-    def names(self, order: int) -> Iterator[str]:
-        """The names of all shards that a model of this order can have."""
-        for length in range(1, order + 1):
-            for kind in (GRAMS, CONTEXTS) if length < order else (GRAMS,):
-                n_shards = sum(self.pass_shards) if length > 1 else self.word_shards
-                yield from (self.name(kind, length, shard) for shard in range(n_shards))
-
-
-def _combine(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row number for each distinct hash, in their order, and the sums of its counts."""
-    order = hash_order(hashes)
-    starts = run_starts(hashes[order])
-    running = np.cumsum(counts.take(order, axis=0), axis=0, dtype=np.int64)
-    ends = np.append(starts[1:], len(order)) - 1
-    return order[starts], np.diff(running.take(ends, axis=0), axis=0, prepend=0)
-
-
-def _parts(
-    kind: str, length: int, shards: np.ndarray, words: np.ndarray, counts: np.ndarray
-) -> pa.RecordBatch:
-    """Entries that are sorted by shard, as one row per shard."""
-    starts = run_starts(shards)
-    labels = [[kind] * len(starts), [length] * len(starts), shards[starts]]
-    return pa.record_batch([*labels, to_blobs(words, starts), to_blobs(counts, starts)], PARTS)
-
-
-def _send(layout: ShardLayout, kind: str, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sum the counts of equal rows of words, all of one pass, and address them to their shards."""
-    length, hashes = words.shape[1], sequence_hashes(words.T)
-    firsts, sums = _combine(hashes, counts)
-    words, hashes = words.take(firsts, axis=0), hashes[firsts]
-    previous = words[:, max(length - 2, 0) if kind == GRAMS else -1]
-    # Nothing is derived from a context, so its hash is all that has to travel.
-    keys = words if kind == GRAMS else hashes
-    return _parts(kind, length, layout.shards(length, hashes, previous), keys, sums)
-
-
-def _finish_shard(layout: ShardLayout, parts: pa.Table) -> pa.Table:
-    """Store one shard. N-grams return their tallies and their share of the shorter tables."""
-    kind, length, shard = (parts[name][0].as_py() for name in ("kind", "length", "shard"))
-    counts = from_blobs(parts["counts"], np.int64)[0].reshape(-1, WIDTHS[kind])
-    words = from_blobs(parts["words"], np.uint64)[0].reshape(len(counts), -1)
-    hashes = sequence_hashes(words.T)
-    firsts, counts = _combine(hashes, counts)
-    write_shard(f"{layout.folder}/{layout.name(kind, length, shard)}", hashes[firsts], counts)
-    if kind == CONTEXTS:
-        return PARTS.empty_table()
-
-    words, adjusted = words.take(firsts, axis=0), counts[:, 0].copy()
-    small = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:5]
-    tallies = np.array([[len(counts), *counts.sum(axis=0), *small]])
-    results = [_parts(TALLIES, length, np.array([shard]), np.zeros((1, 1)), tallies)]
-    if length > 1:
-        followers = np.column_stack([adjusted, adjusted == 1, adjusted == 2, adjusted > 2])
-        results.append(_send(layout, CONTEXTS, words[:, :-1], followers))
+class Entries:
+    """N-grams or contexts of one length: sorted distinct keys, rows of words and count columns.
+
+    The counts of an n-gram are the adjusted and the raw one, which for the longest are the same.
+    """
+
+    kind: str
+    length: int
+    keys: np.ndarray
+    words: np.ndarray
+    counts: Sequence[np.ndarray]
+
+    @classmethod
+    def summed(
+        cls, kind: str, length: int, keys: np.ndarray, words: np.ndarray, counts: Sequence
+    ) -> Entries:
+        order, keys = sort_hashes(keys)
+        starts = run_starts(keys)
+        ends, keys = np.append(starts[1:], len(order)) - 1, keys.take(starts)
+        running = (np.cumsum(column.take(order), dtype=np.int64).take(ends) for column in counts)
+        words = words.take(order.take(starts), axis=0) if _has_shorter(kind, length) else keys
+        return cls(kind, length, keys, words, [np.diff(sums, prepend=0) for sums in running])
+
+    @classmethod
+    def of_words(cls, layout: Layout, kind: str, words: np.ndarray, counts: Sequence) -> Entries:
+        return cls.summed(kind, words.shape[1], layout.keys(kind, words.T), words, counts)
+
+    @classmethod
+    def of_parts(cls, layout: Layout, parts: pa.Table) -> Entries:
+        kind, length = parts["kind"][0].as_py(), parts["length"][0].as_py()
+        keys = words = from_blobs(parts["words"], np.uint64)[0]
+        if _has_shorter(kind, length):
+            words = words.reshape(-1, length)
+            keys = layout.keys(kind, words.T)
+        counts = from_blobs(parts["counts"], np.int64)[0].reshape(len(keys), -1).T
+        return cls.summed(kind, length, keys, words, counts)
+
+    def to_parts(self, layout: Layout) -> pa.RecordBatch:
+        """One row per shard that the entries lie in."""
+        shards, starts = layout.cut(self.keys)
+        blobs = to_blobs(self.words, starts), to_blobs(np.column_stack(self.counts), starts)
+        labels = [self.kind] * len(shards), [self.length] * len(shards), shards
+        return pa.record_batch([*labels, *blobs], PARTS)
+
+    def tallies(self, shard: int) -> pa.RecordBatch:
+        adjusted, raw = self.counts[0], self.counts[-1]
+        small = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:5]
+        numbers = np.array([len(adjusted), adjusted.sum(), raw.sum(), *small])
+        row = TALLIES, self.length, shard, b"", numbers.tobytes()
+        return pa.record_batch([[value] for value in row], PARTS)
+
+    def shorter(self, layout: Layout) -> Iterator[Entries]:
+        """What these n-grams add to their contexts, and to the n-grams without their first word."""
+        adjusted, raw = self.counts[0], self.counts[-1]
+        followers = [adjusted, adjusted == 1, adjusted == 2, adjusted > 2]
+        yield self.of_words(layout, CONTEXTS, self.words[:, :-1], followers)
         # A shorter n-gram's adjusted count is the number of different words before it.
-        counts[:, 0] = 1
-        results.append(_send(layout, GRAMS, words[:, 1:], counts))
-    return pa.Table.from_batches(results)
+        yield self.of_words(layout, GRAMS, self.words[:, 1:], [np.ones(len(raw), bool), raw])
 
 
-def _plan_layout(texts: DataFrame, folder: str, n_passes: int, shard_tokens: int) -> ShardLayout:
+def _store(layout: Layout, folder: str, shard: int, entries: Entries) -> Iterator[pa.RecordBatch]:
+    """Write a complete shard, and yield all that follows from it for other tasks."""
+    kind, length = entries.kind, entries.length
+    counts = entries.counts[:1] if _has_shorter(kind, length) else entries.counts
+    write_shard(f"{folder}/{shard_name(kind, length, shard)}", entries.keys, counts)
+    if kind == GRAMS:
+        yield entries.tallies(shard)
+    if _has_shorter(kind, length):
+        for derived in entries.shorter(layout):
+            if layout.whole[shard] and (derived.kind, derived.length) != (GRAMS, 1):
+                yield from _store(layout, folder, shard, derived)
+            else:
+                yield derived.to_parts(layout)
+
+
+def count_bucket_tokens(texts: DataFrame) -> list[int]:
+    """How many tokens follow the words of each bucket."""
+
     def add(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
         for batch in slices(batches):
-            (previous, _), _ = token_histories(batch["text"], 2)
-            counts += np.bincount(hash_range(previous, n_passes), minlength=n_passes)
+            tokens, _ = padded_tokens(batch["text"], 2)
+            counts += np.bincount(buckets_of(tokens), minlength=N_BUCKETS)
+            counts[buckets_of(TEXT_END)] -= len(batch)
+
+    return partition_sum(texts, (N_BUCKETS,), add).astype(np.int64).tolist()
+
+
+def _longest(texts: DataFrame, layout: Layout, order: int, in_pass: np.ndarray) -> DataFrame:
+    """The parts of the longest n-grams in the buckets that `in_pass` marks."""
+
+    def send(grams: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(grams)
+        grams.clear()
+        return Entries.of_words(layout, GRAMS, words, [np.ones(len(words), bool)]).to_parts(layout)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = []
+        for batch in slices(batches):
+            tokens, _ = padded_tokens(batch["text"], order)
+            windows = np.lib.stride_tricks.sliding_window_view(tokens, order)
+            chosen = in_pass.take(buckets_of(windows[:, -2])) & (windows[:, -1] != TEXT_START)
+            firsts = np.flatnonzero(chosen)
+            grams.append(np.column_stack([tokens[k:].take(firsts) for k in range(order)]))
+            if sum(map(len, grams)) >= GATHERED_GRAMS:
+                yield send(grams)
+        if sum(map(len, grams)):
+            yield send(grams)
 
-    n_tokens = partition_sum(texts, (n_passes,), add)
-    pass_shards = [int(n) for n in np.maximum(np.ceil(n_tokens / shard_tokens), 1)]
-    return ShardLayout(folder, pass_shards, int(n_tokens.sum() // (4 * shard_tokens)) + 1)
+    return texts.mapInArrow(count, from_arrow_schema(PARTS))
 
 
 def count_ngrams(
-    texts: DataFrame, folder: str, order: int, n_passes: int, shard_tokens: int
-) -> tuple[ShardLayout, np.ndarray]:
-    """Write all tables to a folder. Returns their layout and the tallies of each length."""
-    layout = _plan_layout(texts, folder, n_passes, shard_tokens)
-    schema = from_arrow_schema(PARTS)
-
-    def longest(number: int) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 4 * n_passes * SHARD_TOKENS):
-                grams = []
-                for piece in slices([batch]):
-                    columns, _ = token_histories(piece["text"], order)
-                    chosen = np.flatnonzero(hash_range(columns[-2], n_passes) == number)
-                    grams.append(np.column_stack([column[chosen] for column in columns]))
-                if len(words := np.concatenate(grams)):
-                    yield _send(layout, GRAMS, words, np.ones((len(words), 2), np.int8))
-
-        return texts.mapInArrow(count, schema)
-
-    def finish(parts: pa.Table) -> pa.Table:
-        return parts if parts["kind"][0].as_py() == TALLIES else _finish_shard(layout, parts)
-
-    def shorter(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("kind", "length", "shard").applyInArrow(finish, schema)
+    texts: DataFrame,
+    folder: str,
+    order: int,
+    bucket_tokens: Sequence[int],
+    shard_tokens: int,
+    n_passes: int,
+) -> list[list[int]]:
+    """Write all tables to a folder, and return the tallies of each length."""
+    layout, before = Layout(bucket_tokens, shard_tokens), offsets_of(bucket_tokens)
+    ends = np.cumsum(PASS_RATIO ** np.arange(n_passes))
+    passes = np.searchsorted(ends / ends[-1], before[:-1] / (before[-1] + 1))
+    # A shard is written once, so all its buckets belong to the pass of the first.
+    passes = passes[layout.first_buckets()]
+
+    def store_shards(parts: DataFrame, min_length: int) -> DataFrame:
+        """Sum and store all parts, but for tallies and n-grams below a length, which pass on."""
+
+        def finish(shard: pa.Table) -> pa.Table:
+            kind, length, number = (shard[name][0].as_py() for name in ("kind", "length", "shard"))
+            if kind == TALLIES or kind == GRAMS and length < min_length:
+                return shard
+            rows = _store(layout, folder, number, Entries.of_parts(layout, shard))
+            return pa.Table.from_batches(rows, PARTS)
+
+        return parts.groupBy("kind", "length", "shard").applyInArrow(finish, parts.schema)
 
     def add_tallies(batches: Iterator[pa.RecordBatch], sums: np.ndarray) -> None:
         for batch in batches:
-            tallies = from_blobs(batch["counts"], np.int64)[0].reshape(-1, WIDTHS[TALLIES])
+            tallies = from_blobs(batch["counts"], np.int64)[0].reshape(-1, N_TALLIES)
             np.add.at(sums, batch["length"].to_numpy() - 1, tallies)
 
     with scratch_tables(texts.sparkSession, "ngrams") as store:
         single_words = []
         for number in range(n_passes):
-            parts = longest(number)
+            parts = _longest(texts, layout, order, passes == number)
             for _ in range(order - 1):
-                parts = shorter(parts)
+                parts = store_shards(parts, min_length=2)
             single_words.append(store(parts))
-        tallies = shorter(reduce(DataFrame.union, single_words))
-        return layout, partition_sum(tallies, (order, WIDTHS[TALLIES]), add_tallies)
+        tallies = store_shards(reduce(DataFrame.union, single_words), min_length=1)
+        return partition_sum(tallies, (order, N_TALLIES), add_tallies).astype(np.int64).tolist()
