@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.frames import let, unpacked, variant, with_findings
+from clickcast.operators.joins import salted_join
 from clickcast.runtime import broadcast_limit, materialize
 
 TOKEN = r"[\p{L}\p{M}]+|\d+(?:[.,:/]\d+)*+|[\p{Sc}%°]"
 NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
+# Blocks of 64 bits in the Bloom filter, which as a table takes 16 MiB at most.
+SIEVE_BLOCKS = 1 << 20
 
 # English words that fill a slot, and words that are capitalised only because they open a sentence.
 NUMBER_WORDS = """
@@ -85,13 +88,17 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     A window that many items share therefore joins a document once, not once per item.
     """
     items = benchmark.select("item_id", canonical_forms(F.col("text")))
-    items = items.where(F.size("words") >= min_item_tokens)
-    words, kinds = (F.slice(form, "start", "width") for form in ("words", "template"))
-    tokens = F.arrays_zip(
-        kinds.alias("kind"), words.alias("value"), F.sequence(F.lit(1), "width").alias("place")
+    items = items.where(F.size("words") >= min_item_tokens).withColumns(
+        {"width": F.least(F.size("words"), F.lit(window)), "item": F.xxhash64("words")}
     )
+    # A generator cuts the windows out before any later step copies a whole item for each.
+    own = F.struct(*(F.slice(form, "start", "width").alias(form) for form in ("words", "template")))
+    windows = _windows(items).select(
+        "item_id", "item", "width", "start", "verbatim", "key", F.inline(F.array(own))
+    )
+    kinds, places = F.col("template").alias("kind"), F.sequence(F.lit(1), "width").alias("place")
+    tokens = F.arrays_zip(kinds, F.col("words").alias("value"), places)
     slots = F.filter(tokens, lambda t: ~F.col("verbatim") & t["kind"].isin(NUMBER, UNIT, NAME))
-    windows = _windows(items.withColumn("width", F.least(F.size("words"), F.lit(window))))
     windows = windows.withColumn("slots", slots)
     values = F.col("slots.value")
     pattern = F.transform(values, lambda value: F.array_position(values, value)).alias("pattern")
@@ -101,12 +108,21 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
         .groupBy("key", "width", pattern)
         .agg(
             F.min(F.struct("item_id", F.col("start").alias("item_start"), "slots")).alias("owner"),
-            (F.min(F.xxhash64("words")) != F.max(F.xxhash64("words"))).alias("shared"),
+            (F.min("item") != F.max("item")).alias("shared"),
         )
         .select("key", F.col("width").alias("item_width"), "shared", "owner.*")
     )
 
 
+def _sieved(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """All windows whose key an item has, and a few others, by a Bloom filter of a fixed size."""
+    block = F.pmod("key", F.lit(SIEVE_BLOCKS)).alias("block")
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {k}) & 63))" for k in (40, 46, 52))
+    sieve = items.groupBy(block).agg(F.expr(f"bit_or({marks})").alias("bits"))
+    marked = windows.withColumn("block", block).join(F.broadcast(sieve), "block")
+    return marked.where(f"(~bits & ({marks})) = 0").drop("block", "bits")
+
+
 def _slot_conflicts(bindings: Column) -> Column:
     """How often one value of the item stands for several, or several names for one."""
     names = F.filter(bindings, lambda binding: binding["kind"] == NAME)
@@ -124,19 +140,21 @@ def find_matches(
     the same shift. A window that different items share is an alignment of its own.
 
     The benchmark's windows are broadcast if they fit the limit, and then only matches are
-    shuffled. Otherwise the join shuffles both sides.
+    shuffled. Otherwise the windows that pass a Bloom filter go to a salted shuffle join.
     """
     items = materialize(_item_windows(benchmark, window, min_item_tokens))
     row_bytes = 128 + 2 * F.octet_length(F.to_json("slots"))
     widths, n_bytes = items.agg(F.collect_set("item_width"), F.sum(row_bytes)).first()
-    if (n_bytes or 0) <= broadcast_limit(docs.sparkSession):
-        items = F.broadcast(items)
 
     texts = docs.select("doc_id", variant(), "text")
     texts = texts.select("doc_id", "variant", canonical_forms(F.col("text")))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths or [window]))))
     found = F.slice("words", "start", "width").alias("found")
-    hits = windows.select("doc_id", "variant", "verbatim", "start", "key", found).join(items, "key")
+    windows = windows.select("doc_id", "variant", "verbatim", "start", "key", found)
+    if (n_bytes or 0) <= broadcast_limit(docs.sparkSession):
+        hits = windows.join(F.broadcast(items), "key")
+    else:
+        hits = salted_join(_sieved(windows, items), items, ["key"])
 
     def binding(slot: Column) -> Column:
         def stem(value: Column) -> Column:
