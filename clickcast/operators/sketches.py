@@ -19,27 +19,43 @@ from clickcast.operators.reshaping import name_features
 DISTINCT_SKETCH_BITS = 14
 # This quantile sketch size gives a rank error of about 0.07%.
 QUANTILE_SKETCH_SIZE = 4096
+# How many tasks' sketches meet in the first merge.
+MERGE_FAN_IN = 128
+
+
+def _task_group() -> Column:
+    """Sketches are merged in two levels, first those of a group of tasks and then per feature."""
+    return F.floor(F.spark_partition_id() / MERGE_FAN_IN).alias("_tasks")
 
 
 def _distinct_counts(rows: DataFrame, columns: Sequence[Sequence[str]]) -> DataFrame:
-    """One row with `estimates`: per tuple of columns, the distinct texts of their concatenation."""
-    texts = rows.select(*(level(name).alias(name) for name in sorted(set().union(*columns))))
+    """Per `place` of a tuple of columns, the `estimate` of the distinct texts that they join to."""
+    names = sorted(set().union(*columns))
+    texts = rows.select(_task_group(), *(level(name).alias(name) for name in names))
     # The sketch skips empty text, which is a value here, so it is fed hashes.
     sketches = ", ".join(
         f"hll_sketch_agg(xxhash64(concat({', '.join(map(quoted, names))})), {DISTINCT_SKETCH_BITS})"
         for names in columns
     )
-    estimates = F.transform(F.expr(f"array({sketches})"), F.hll_sketch_estimate)
-    return texts.agg(estimates.alias("estimates"))
+    every_place = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) as place")
+    return (
+        texts.groupBy("_tasks")
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
+        .select(F.posexplode_outer("sketches").alias("place", "sketch"))
+        .unionByName(every_place, allowMissingColumns=True)
+        .groupBy("place")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+    )
 
 
 def approx_dictionary_size(rows: DataFrame, layout: Layout = CLICK_LOG) -> DataFrame:
     """Estimated levels per feature, and under the name "all" their sum, the one-hot width."""
-    total = F.aggregate("estimates", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    names = F.array(pick(layout.features, F.col("place")), F.lit("all"))
     return (
         _distinct_counts(rows, [(name,) for name in layout.features])
-        .select(F.posexplode(F.array_append("estimates", total)).alias("place", "approx_levels"))
-        .select(pick([*layout.features, "all"], F.col("place")).alias("feature"), "approx_levels")
+        .withColumn("feature", F.explode(names))
+        .groupBy("feature")
+        .agg(F.sum("estimate").alias("approx_levels"))
     )
 
 
@@ -48,15 +64,11 @@ def approx_cross_cardinality(rows: DataFrame, layout: Layout = CLICK_LOG) -> Dat
     pairs = list(layout.crosses.values())
     lefts, rights = zip(*pairs)
     place = F.col("place")
-    return (
-        _distinct_counts(rows, pairs)
-        .select(F.posexplode("estimates").alias("place", "approx_values"))
-        .select(
-            (place + len(layout.features)).alias("feature_id"),
-            pick(lefts, place).alias("left_feature"),
-            pick(rights, place).alias("right_feature"),
-            "approx_values",
-        )
+    return _distinct_counts(rows, pairs).select(
+        (place + len(layout.features)).alias("feature_id"),
+        pick(lefts, place).alias("left_feature"),
+        pick(rights, place).alias("right_feature"),
+        F.col("estimate").alias("approx_values"),
     )
 
 
@@ -64,13 +76,19 @@ def approx_split_points(rows: DataFrame, n_bins: int = 32, layout: Layout = CLIC
     """For each whole-number column with a value, the values that cut it into equal shares."""
     numbers = F.array(*layout.numbers).cast("array<bigint>")
     sketches = (
-        rows.select(F.posexplode(numbers).alias("feature_id", "number"))
+        rows.select(_task_group(), numbers.alias("numbers"))
+        .select("_tasks", F.posexplode("numbers").alias("feature_id", "number"))
         .where(F.col("number").isNotNull())
-        .groupBy("feature_id")
+        .groupBy("feature_id", "_tasks")
         .agg(
             F.count("*").alias("n_present"),
             F.kll_sketch_agg_bigint("number", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("feature_id")
+        .agg(
+            F.sum("n_present").alias("n_present"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     shares: Column = F.lit([cut_no / n_bins for cut_no in range(1, n_bins)])
     cuts = F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", shares))

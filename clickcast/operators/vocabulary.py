@@ -6,10 +6,11 @@ as many as measure under the broadcast limit, and the others are found by a join
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -37,6 +38,13 @@ def count_values(rows: DataFrame, feature_ids: Mapping[str, int]) -> DataFrame:
     return feature_values(rows, feature_ids).groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
 
 
+def _places(index: pd.Index, texts: pa.Array) -> pa.Array:
+    """The place of each text in the index, or null. Equal texts are looked up once."""
+    encoded = texts.dictionary_encode()
+    places = index.get_indexer(pd.Index(encoded.dictionary.to_numpy(zero_copy_only=False), object))
+    return pa.array(places, mask=places < 0).take(encoded.indices)
+
+
 class Vocabulary:
     """Stored `entries` with a distinct (feature_id, value), `n_rows` and any further columns."""
 
@@ -81,16 +89,22 @@ class Vocabulary:
         if room >= 0:
             return found
 
-        cells = feature_values(rows, self.feature_ids, keys).where(~is_missing)
-        other_cells = cells.join(F.broadcast(frequent), PAIR, "left_anti")
+        # Only cells that the broadcast did not resolve, and the rows that have any, are shuffled.
+        found = materialize(found)
+        feature_ids = integer_array(self.feature_ids.values()).cast("array<int>")
+        texts = levels(self.feature_ids).alias("value")
+        cells = F.arrays_zip(feature_ids.alias("feature_id"), texts, F.col(name).alias("hit"))
+        unresolved = F.filter(cells, lambda cell: cell["hit"].isNull() & (cell["value"] != ""))
+        wanted = found.select(*keys, F.inline(unresolved)).drop("hit")
         found_rare = (
-            salted_join(other_cells, rare.hint("merge"), PAIR)
+            salted_join(wanted, rare.hint("merge"), PAIR)
             .groupBy(*keys)
             .agg(F.map_from_entries(F.collect_list(F.struct("feature_id", column))).alias("_rare"))
         )
-        feature_ids = integer_array(self.feature_ids.values()).cast("array<int>")
         both = F.zip_with(name, feature_ids, lambda hit, at: F.coalesce(hit, F.col("_rare")[at]))
-        return found.join(found_rare, list(keys), "left").withColumn(name, both).drop("_rare")
+        is_done = F.size(unresolved) == 0
+        completed = found.where(~is_done).join(found_rare, list(keys), "left")
+        return found.where(is_done).unionByName(completed.withColumn(name, both).drop("_rare"))
 
     def _broadcast_lookup(self, frequent: DataFrame, column: str) -> Column:
         """Look up all of a row's features at once, where a join would have to regroup the row."""
@@ -101,14 +115,17 @@ class Vocabulary:
         shared, width = self._broadcasts[column], len(self.feature_ids)
 
         @F.arrow_udf(ArrayType(frequent.schema[column].dataType))
-        def find_entries(texts: pa.Array) -> pa.Array:
-            found = [
-                part[column].take(pc.index_in(pc.list_element(texts, place), part["value"]))
-                for place, part in enumerate(shared.value)
-            ]
-            by_feature = pa.concat_arrays([values.combine_chunks() for values in found])
-            by_row = np.arange(len(by_feature)).reshape(width, -1).T.ravel()
-            return nest(by_feature.take(by_row), np.full(len(texts), width))
+        def find_entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # Each index builds its hash table once, and serves all batches of the task.
+            indexes = [pd.Index(part["value"].to_numpy(), object) for part in shared.value]
+            for texts in batches:
+                found = [
+                    part[column].take(_places(index, pc.list_element(texts, place)))
+                    for place, (part, index) in enumerate(zip(shared.value, indexes))
+                ]
+                by_feature = pa.concat_arrays([values.combine_chunks() for values in found])
+                by_row = np.arange(len(by_feature)).reshape(width, -1).T.ravel()
+                yield nest(by_feature.take(by_row), np.full(len(texts), width))
 
         return find_entries(levels(self.feature_ids))
 

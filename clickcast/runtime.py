@@ -108,6 +108,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keep rows bucketed and sorted by a key, so that no later join on it has to move them."""
+    # Only a plan that is fixed in advance hands its partitioning on to the checkpoint.
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(rows.repartition(key).sortWithinPartitions(key))
+
+
 @contextmanager
 def cached(
     rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER

@@ -43,7 +43,10 @@ class Step(NamedTuple):
 
 
 class OnlineModel:
-    """Saves the weights and the list of files behind them in one commit after every file."""
+    """Saves the weights and the list of files behind them in one commit after every file.
+
+    Each commit frees the weights that the same run saved before it.
+    """
 
     def __init__(
         self,
@@ -55,12 +58,15 @@ class OnlineModel:
         self._spark, self._params, self._layout = spark, params, layout
         self._versions = Versions(spark, folder, "step")
 
-    def steps(self) -> list[Step]:
+    def _history(self) -> dict:
+        """The `steps` so far, and under `batches` the batch number that brought each file."""
         saved = self._versions.latest()
         if saved is None:
-            return []
-        records = Files(self._spark).read_json(f"{saved.folder}/steps.json")["steps"]
-        return [Step(**record) for record in records]
+            return {"steps": [], "batches": {}}
+        return Files(self._spark).read_json(f"{saved.folder}/steps.json")
+
+    def steps(self) -> list[Step]:
+        return [Step(**record) for record in self._history()["steps"]]
 
     def model(self) -> OneHotModel:
         saved = self._versions.latest()
@@ -72,19 +78,26 @@ class OnlineModel:
             intercept = self.steps()[-1].intercept
         return OneHotModel(Vocabulary(entries, self._layout.feature_ids), intercept)
 
-    def learn(self, lines: DataFrame) -> None:
-        """Step through whole files by name, leaving out those that were applied before."""
+    def learn(self, lines: DataFrame, batch_no: int) -> None:
+        """Step through the whole files of a batch by name. A replay skips what it has applied.
+
+        Good lines of a file that another batch brought cannot be learned from, and are an error.
+        """
         line_format = LineFormat(True, self._layout)
         rows = line_format.parse(spread(lines, "line_pos"), LINE_KEYS, number_type="string")
         with closing(ScratchTable(self._spark, "arrivals")) as table:
             # Sorted, each step can skip the stored rows of the other files.
             good = table.replace(rows.sortWithinPartitions("file_name"))
             names = {row.file_name for row in good.select("file_name").distinct().collect()}
-            for name in sorted(names - {step.file_name for step in self.steps()}):
-                self._step(name, good.where(F.col("file_name") == name))
+            applied = self._history()["batches"]
+            if late := sorted(name for name in names if applied.get(name, batch_no) != batch_no):
+                raise ValueError(f"more lines of {late} arrived after the model learned from them")
+            for name in sorted(names - applied.keys()):
+                self._step(name, good.where(F.col("file_name") == name), batch_no)
 
-    def _step(self, file_name: str, rows: DataFrame) -> None:
+    def _step(self, file_name: str, rows: DataFrame, batch_no: int) -> None:
         steps, model = self.steps(), self.model()
+        batches = self._history()["batches"] | {file_name: batch_no}
         step_no = len(steps) + 1
         with (
             cached(model.with_margin(rows, ["line_pos"])) as scored,
@@ -95,8 +108,9 @@ class OnlineModel:
             written = self._spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights")
             size = written.agg(F.count("*"), F.sqrt(F.sum(F.col("weight") ** 2))).first()
             steps.append(Step(file_name, n_rows, loss, model.intercept, *size))
-            records = [step._asdict() for step in steps]
-            Files(self._spark).write_json(f"{folder}/steps.json", {"steps": records})
+            history = {"steps": [step._asdict() for step in steps], "batches": batches}
+            Files(self._spark).write_json(f"{folder}/steps.json", history)
+        self._versions.discard_before(step_no)
         log.info("%s", steps[-1])
 
 
@@ -109,10 +123,11 @@ def learn_from_files(
 ) -> StreamJob:
     """Update the `OnlineModel` in `model` from labelled files. Reading gives a row per file.
 
-    A file's lines must all arrive in one batch, as they do from a file source.
+    A file's lines must all arrive in one batch, as they do from text files. If more of them come
+    later, the stream stops with an error.
     """
     spark, folder = lines.sparkSession, f"{output}/model"
     model = OnlineModel(spark, folder, params, layout)
-    writer = lines.writeStream.foreachBatch(lambda batch, _: model.learn(batch))
+    writer = lines.writeStream.foreachBatch(model.learn)
     query = start(writer, folder, interval)
     return StreamJob([query], lambda: local_table(spark, model.steps(), STEPS_SCHEMA))

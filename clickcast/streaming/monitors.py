@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.functions.losses import log_loss
 from clickcast.layout import CLICK_LOG, Layout
-from clickcast.operators.evaluation import valid_predictions, with_outcomes
+from clickcast.operators.evaluation import valid_predictions
 from clickcast.operators.reshaping import feature_values, name_features
 from clickcast.operators.scaling import moments
 from clickcast.operators.vocabulary import PAIR, Vocabulary
-from clickcast.runtime import session_setting
+from clickcast.runtime import materialize_by_key, session_setting
 from clickcast.streaming.runner import StreamJob, write_to_table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -104,22 +105,32 @@ def _first_deliveries(log: DataFrame) -> DataFrame:
     return log.mapInArrow(drop_nearby_copies, log.schema).dropDuplicates()
 
 
+def batch_losses(batch: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows, clicks and summed loss of each known impression, per model and hour.
+
+    Summing the losses of both outcomes first means that an often scored row cannot skew the join.
+    """
+    losses = (F.sum(log_loss(F.col("probability"), F.lit(label))) for label in (0, 1))
+    per_impression = batch.groupBy("row_id", "model_name", hour_start("scored_at")).agg(
+        F.count("*").alias("n_rows"), F.array(*losses).alias("losses")
+    )
+    return per_impression.join(labels, "row_id").selectExpr(
+        "model_name", "hour_start", "n_rows", "n_rows * label as n_clicks", "losses[label] as loss"
+    )
+
+
 def hourly_logloss(
     log: DataFrame, impressions: DataFrame, output: str, interval: str | None = None
 ) -> StreamJob:
     """Keep each model's loss per hour of `scored_at` in `losses`. A redelivered row counts once.
 
     A copy can come at any time, so the state remembers every distinct row, and it lives on disk.
+    The labels are stored once by `row_id`, so that a batch moves only its own rows.
     """
+    labels = materialize_by_key(impressions.select("row_id", "label"), "row_id")
 
     def score(batch: DataFrame) -> DataFrame:
-        return with_outcomes(batch, impressions).select(
-            "model_name",
-            hour_start("scored_at"),
-            F.lit(1).alias("n_rows"),
-            F.col("label").alias("n_clicks"),
-            "loss",
-        )
+        return batch_losses(batch, labels)
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("n_rows", "n_clicks", "loss")]

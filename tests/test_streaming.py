@@ -140,3 +140,15 @@ def test_online_model_resumes_from_text_files_and_applies_none_twice(spark, odd_
         forget_last_commit(output)
         steps = learning.learn_from_files(stream_lines(spark, str(arrivals)), str(output)).result()
     assert [tuple(step) for step in steps.collect()] == expected_steps(odd_folder)
+    assert len(list(output.glob("model/step-*"))) == 2, "each run keeps only its last weights"
+
+
+def test_online_model_refuses_a_file_that_is_split_over_batches(spark, odd_folder, tmp_path):
+    lines = [row for row in read_rows(odd_folder, "train_lines") if row["file_name"] == "day_2.txt"]
+    parts = tmp_path / "train_lines.parquet"
+    parts.mkdir()
+    for k in (0, 1):
+        pq.write_table(to_arrow("train_lines", lines[k::2]), parts / f"{k}.parquet")
+    job = learning.learn_from_files(stream_lines(spark, str(parts), 1), str(tmp_path / "output"))
+    with pytest.raises(Exception, match="more lines of .'day_2.txt'. arrived"):
+        job.result()
