@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from clickcast.layout import CLICK_LOG, Layout
 from clickcast.models.trees.growth import BoostParams
-from clickcast.plans import ingest, linear_jobs, tree_jobs
+from clickcast.plans import ingest, linear_jobs, scorers, table_jobs, tree_jobs
 from clickcast.plans.boosting_run import Schedule
 from clickcast.queries import catalog
 from clickcast.runtime import build_session
@@ -26,6 +26,9 @@ PATHS = {
     "rows_path": "Parquet table of typed, labelled rows",
     "features_path": "the folder of features that the encode job wrote",
     "models_path": "folder with linear_models.parquet and linear_weights.parquet",
+    "valid_path": "labelled log to validate on, in either form",
+    "log_path": "log to score, in either form",
+    "run_path": "the output folder of a training job",
     "trees_path": "Parquet table of tree nodes",
     "warehouse_path": "folder with one <table>.parquet per table",
     "output": "folder to write to",
@@ -47,6 +50,14 @@ def _run_query(spark: SparkSession, name: str, warehouse_path: str, output: str)
     catalog()[name](spark, warehouse_path).write.parquet(output)
 
 
+def _watch_boosting(
+    spark: SparkSession, rows_path: str, output: str, id_column: str = "row_id", **options
+) -> None:
+    """Boost on a typed table until the loss on a labelled log stops falling."""
+    rows = spark.read.parquet(rows_path).withColumnRenamed(id_column, "row_id")
+    table_jobs.watched_boosting_job(rows, output=output, **options).write.parquet(f"{output}/nodes")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickcast", description="Click-through-rate jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -72,8 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     def with_schedule(sub: argparse.ArgumentParser, schedule: Schedule) -> None:
         sub.set_defaults(schedule=schedule)
         sub.add_argument("--stages", nargs="+", type=int, help="rounds to save and export at")
-        for name in ("max-bins", "rounds-per-search", "max-train-rows"):
+        for name in ("max-bins", "max-train-rows"):
             sub.add_argument(f"--{name}", type=int)
+        sub.add_argument("--missing", type=float, help="a stored value that means missing")
         for field in fields(BoostParams):
             default = getattr(schedule.params, field.name)
             flag = f"--{field.name.replace('_', '-')}"
@@ -85,8 +97,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--round-counts", nargs="+", type=int, required=True)
         for name in ("subsamples", "colsamples"):
             sub.add_argument(f"--{name}", nargs="+", type=float)
-        for name, kind in [("n-folds", int), ("max-step", float), ("positive-weight", float)]:
-            sub.add_argument(f"--{name}", type=kind)
+        for name in ("n-folds", "max-bins"):
+            sub.add_argument(f"--{name}", type=int)
+        for name in ("max-step", "positive-weight", "missing"):
+            sub.add_argument(f"--{name}", type=float)
 
     logs = ("train_path", "test_path")
     command("ingest", ingest.ingest_job, "train_path")
@@ -101,6 +115,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("score-linear", linear_jobs.linear_scoring_job, *logs, "models_path")
     sub.add_argument("--n-buckets", type=int)
 
+    sub = command("backtest", linear_jobs.daily_backtest_job, "train_path")
+    sub.add_argument("--penalty", type=float)
+    sub.add_argument("--n-buckets", type=int)
+    sub = command("score-run", scorers.score_run_job, "run_path", "log_path")
+    sub.add_argument("--labelled", action="store_true", help="the lines begin with a label")
+
     command("encode", tree_jobs.encode_and_save_job, *logs).add_argument("--n-slots", type=int)
     sub = command("hashed-boosting", tree_jobs.hashed_boosting_job, *logs)
     sub.add_argument("--n-slots", type=int)
@@ -111,6 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("dummy-boosting", tree_jobs.dummy_boosting_job, *logs)
     with_schedule(sub, tree_jobs.DUMMY_SCHEDULE)
     command("resume-boosting", tree_jobs.resume_boosting_job)
+    sub = command("watched-boosting", _watch_boosting, "rows_path", "valid_path")
+    for name, kind in [("id-column", str), ("max-rounds", int), ("patience", int)]:
+        sub.add_argument(f"--{name}", type=kind)
+    sub.add_argument("--missing", type=float)
     sub = command("score-trees", tree_jobs.tree_submission_job, "test_path", "trees_path")
     sub.add_argument("--rounds", nargs="+", type=int)
 

@@ -28,6 +28,10 @@ class Layout:
             categories=tuple(f"c{k + 1}" for k in range(n_categories)),
         )
 
+    @classmethod
+    def from_json(cls, saved: dict) -> Layout:
+        return cls(tuple(saved["numbers"]), tuple(saved["categories"]))
+
     @property
     def features(self) -> tuple[str, ...]:
         return self.numbers + self.categories

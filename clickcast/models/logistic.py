@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.functions.losses import checked_label, clamped_probability, log_loss
-from clickcast.functions.vectors import dot_products, to_ml_vector
+from clickcast.functions.vectors import to_ml_vector
 from clickcast.layout import CLICK_LOG, Layout
+from clickcast.models.linear_products import with_products
 from clickcast.operators.hashing import QuadraticHasher
+from clickcast.operators.scaling import Scaler
 from clickcast.runtime import cached, local_table
 
 log = logging.getLogger(__name__)
@@ -42,20 +44,21 @@ class HashedModel:
     hasher: QuadraticHasher
     weights: np.ndarray
 
-    def probability(self, spark: SparkSession) -> Column:
-        """The click probability of a row whose numbers are standardised."""
-        weights = spark.sparkContext.broadcast(self.weights[np.newaxis])
-        return clamped_probability(dot_products(self.hasher.vector(), weights)[0])
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the click probability `predicted` to rows whose numbers are standardised."""
+        weights = self.to_table(rows.sparkSession, zeros=False).withColumn("model", F.lit(0))
+        vectors = {"predicted": self.hasher.vector()}
+        rows = with_products(rows, vectors, weights, 1, self.hasher.size)
+        return rows.withColumn("predicted", clamped_probability(F.col("predicted")[0]))
 
     def evaluate(self, rows: DataFrame) -> tuple[int, float | None]:
         """The number of labelled rows and their mean log loss."""
-        scored = rows.select("label", self.probability(rows.sparkSession).alias("predicted"))
         loss = log_loss(F.col("predicted"), F.col("label"))
-        return tuple(scored.agg(F.count("*"), F.avg(loss)).first())
+        return tuple(self.predict(rows).agg(F.count("*"), F.avg(loss)).first())
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        slots = np.arange(len(self.weights), dtype=np.int32)
-        return spark.createDataFrame(pa.table({"slot": slots, "weight": self.weights}))
+    def to_table(self, spark: SparkSession, zeros: bool = True) -> DataFrame:
+        slots = np.flatnonzero(zeros | (self.weights != 0)).astype(np.int32)
+        return spark.createDataFrame(pa.table({"slot": slots, "weight": self.weights[slots]}))
 
 
 def _examples(rows: DataFrame, hasher: QuadraticHasher) -> AbstractContextManager[DataFrame]:
@@ -168,3 +171,30 @@ def sweep_hash_sizes(
     results = _side_by_side(train.sparkSession, attempt, product(bucket_counts, (True, False)))
     schema = "n_buckets int, with_crosses boolean, used_buckets bigint, valid_logloss double"
     return local_table(train.sparkSession, results, schema)
+
+
+def backtest(
+    rows: DataFrame, day: str, hasher: QuadraticHasher = QuadraticHasher(), penalty: float = PENALTY
+) -> DataFrame:
+    """For every day but the first, fit all earlier days and measure the fit on that day.
+
+    `day` is a text column that sorts by time. The statistics, the weights and the click rate behind
+    `baseline_logloss` all come from the earlier days alone.
+    """
+    days = sorted(rows.groupBy(day).agg(F.count("*"), F.sum("label")).collect())
+
+    def attempt(place: int) -> tuple:
+        (name, n_rows, n_clicks), (_, sizes, clicks) = days[place], zip(*days[:place])
+        earlier, own = rows.where(F.col(day) < name), rows.where(F.col(day) == name)
+        scaler = Scaler.fit(earlier, hasher.layout)
+        model = fit_logistic(scaler.transform(earlier), hasher, penalty)
+        _, loss = model.evaluate(scaler.transform(own))
+        log.info("%s: log loss %s", name, loss)
+        return name, sum(sizes), n_rows, n_clicks, loss, sum(clicks) / sum(sizes)
+
+    results = _side_by_side(rows.sparkSession, attempt, range(1, len(days)))
+    schema = "n_train bigint, n_rows bigint, n_clicks bigint, logloss double, rate double"
+    share, rate = F.col("n_clicks") / F.col("n_rows"), F.col("rate")
+    baseline = share * log_loss(rate, F.lit(1)) + (1 - share) * log_loss(rate, F.lit(0))
+    table = local_table(rows.sparkSession, results, f"{day} string, {schema}")
+    return table.withColumn("baseline_logloss", baseline).drop("rate")

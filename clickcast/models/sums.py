@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,27 +15,15 @@ Batches = Iterator[pa.RecordBatch]
 
 # Every task of a pass sends out sums of its own, so training prefers few and long tasks.
 ROWS_PER_TASK = 8_000_000
+# On fewer rows, starting a task takes longer than its work.
+MIN_ROWS_PER_TASK = 5_000
 # A place and an amount.
 SUM_BYTES = 16
-# Far more objects than a task makes, and far fewer than a worker's imports do.
-MANY_OBJECTS = 30_000
 
 
 def training_tasks(spark: SparkSession, n_rows: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-
-
-def training_pass(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for work that is run hundreds of times in a row."""
-
-    def run(batches: Batches) -> Batches:
-        # A worker collects garbage after every task, and walking its imported modules takes
-        # longer than a short pass does. Freezing them once takes them out of that walk.
-        if len(gc.get_objects(generation=2)) > MANY_OBJECTS:
-            gc.freeze()
-        return work(batches)
-
-    return rows.mapInArrow(run, schema)
+    worth_starting = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK + 1)
+    return max(worth_starting, n_rows // ROWS_PER_TASK)
 
 
 def sum_vector(
@@ -60,7 +47,7 @@ def sum_vector(
         yield pa.record_batch({"place": places, "amount": sums.take(places)})
 
     total = np.zeros(shape, dtype)
-    parts = training_pass(rows, task_sums, f"place bigint, amount {kind}")
+    parts = rows.mapInArrow(task_sums, f"place bigint, amount {kind}")
     if n_tasks * total.size * SUM_BYTES > broadcast_limit(rows.sparkSession):
         parts = parts.groupBy("place").agg(F.sum("amount"))
     places, amounts = parts.toArrow().columns

@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.losses import margin_log_loss
+from clickcast.functions.losses import is_finite, margin_log_loss
 from clickcast.functions.terms import integer_array, pick
 from clickcast.functions.vectors import nest
 from clickcast.layout import CLICK_LOG, Layout
 from clickcast.models.trees.nodes import (
+    NODE,
     Reader,
     dense_reader,
     index_cells,
@@ -27,16 +28,19 @@ from clickcast.models.trees.nodes import (
     sparse_reader,
     walk,
 )
-from clickcast.runtime import local_table
+from clickcast.runtime import DEFAULT_BROADCAST_BYTES, local_table
+from clickcast.sources.files import Files
 from clickcast.sources.tables import TREE_NODES_SCHEMA
 
 # A test on "slot:17" reads slot 17 of the columns `slots` and `slot_values`. Any other feature
 # is the name of a column.
 SLOT_PREFIX = "slot:"
 
-# Every task gets the whole ensemble. Its size follows from rounds and depth, not from the data,
-# and this limit leaves room for 500 full trees of depth 12.
-MAX_NODES = 1 << 22
+# Every task gets the whole ensemble. Its size follows from rounds and depth, not from the data.
+# This many nodes fit the default broadcast limit, with room for 140 full trees of depth 12.
+MAX_NODES = DEFAULT_BROADCAST_BYTES // NODE.itemsize
+# Readers of the node table pass over a file whose name starts with an underscore.
+SETTINGS_FILE = "_settings.json"
 
 
 class Node(NamedTuple):
@@ -56,15 +60,21 @@ def _rows_of(matrix: np.ndarray) -> pa.ListArray:
 
 
 class Ensemble:
-    """Boosted trees. A row's margin is the sum of the leaves that it reaches."""
+    """Boosted trees. A row's margin is the sum of the leaves that it reaches.
 
-    def __init__(self, nodes: Iterable[Node] = ()):
+    A number that equals `missing` exactly counts as missing, like a null.
+    """
+
+    def __init__(self, nodes: Iterable[Node] = (), missing: float | None = None):
+        self.missing = missing
         self.nodes = sorted(nodes, key=lambda node: (node.round_no, node.node_no))
         self.rounds = sorted({node.round_no for node in self.nodes})
         self.features = sorted({node.feature for node in self.nodes} - {None})
         self._check_shape()
 
     def _check_shape(self) -> None:
+        if len(self.nodes) > MAX_NODES:
+            raise ValueError(f"over {MAX_NODES} nodes: use ranges of rounds and add their margins")
         have = {(node.round_no, node.node_no) for node in self.nodes}
         tests = [node for node in self.nodes if node.feature is not None]
         need = {(round_no, 1) for round_no in self.rounds}
@@ -75,28 +85,34 @@ class Ensemble:
             raise ValueError(f"the ensemble lacks (round, node) {min(need - have)}")
 
     def __add__(self, later: Ensemble) -> Ensemble:
-        return Ensemble(self.nodes + later.nodes)
+        if self.nodes and self.missing != later.missing:
+            raise ValueError(f"missing is {self.missing} in some trees, {later.missing} in others")
+        return Ensemble(self.nodes + later.nodes, later.missing)
+
+    def up_to(self, round_no: int) -> Ensemble:
+        return Ensemble((node for node in self.nodes if node.round_no <= round_no), self.missing)
 
     @property
     def last_round(self) -> int:
         return self.rounds[-1] if self.rounds else 0
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Ensemble:
+    def from_table(cls, table: DataFrame, missing: float | None = None) -> Ensemble:
         rows = table.select(*Node._fields).take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"over {MAX_NODES} nodes: load ranges of rounds and add their margins")
-        return cls(Node(*row) for row in rows)
+        return cls((Node(*row) for row in rows), missing)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return local_table(spark, self.nodes, TREE_NODES_SCHEMA)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
-        return cls.from_table(spark.read.schema(TREE_NODES_SCHEMA).parquet(folder))
+        files, path = Files(spark), f"{folder}/{SETTINGS_FILE}"
+        settings = files.read_json(path) if SETTINGS_FILE in files.names(folder) else {}
+        return cls.from_table(spark.read.schema(TREE_NODES_SCHEMA).parquet(folder), **settings)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.to_table(spark).coalesce(1).write.parquet(folder)
+        Files(spark).write_json(f"{folder}/{SETTINGS_FILE}", {"missing": self.missing})
 
     def margins(self, rounds: Sequence[int]) -> Column:
         """An array of each row's margin after each of the given rounds, from one walk."""
@@ -108,9 +124,13 @@ class Ensemble:
 
         return self._per_batch(margins, "array<double>")
 
-    def margin(self) -> Column:
-        """Each row's margin from all trees."""
-        return self.margins([self.last_round])[0] if self.nodes else F.lit(0.0)
+    def margin(self, base_margin: str | None = None) -> Column:
+        """Each row's margin from all trees, added to the column `base_margin` if one is named."""
+        margin = self.margins([self.last_round])[0] if self.nodes else F.lit(0.0)
+        if base_margin is None:
+            return margin
+        start, refusal = F.col(base_margin), F.raise_error(F.lit("base margins must be finite"))
+        return F.when(is_finite(start), start).otherwise(refusal) + margin
 
     def leaf_places(self) -> Column:
         """An array with, for each tree, the place of the row's leaf in `nodes`."""
@@ -149,7 +169,7 @@ class Ensemble:
         self, work: Callable[[list[np.ndarray], Reader, int], pa.Array], result_type: str
     ) -> Column:
         """Run `work` on Arrow batches of just the columns that the trees test."""
-        features = self.features
+        features, missing = self.features, self.missing
         reads_slots = any(name.startswith(SLOT_PREFIX) for name in features)
         trees, levels = self._compile(reads_slots)
 
@@ -157,9 +177,10 @@ class Ensemble:
         def apply_trees(batch: pa.Array) -> pa.Array:
             if reads_slots:
                 tested = np.concatenate([tree["feature"] for tree in trees])
-                indexed = index_cells(batch.field("slots"), batch.field("slot_values"), tested)
-                return work(trees, sparse_reader(*indexed), len(batch))
-            columns = [_as_numbers(batch.field(name), levels[name]) for name in features]
+                cells, entries = index_cells(*batch.flatten(), tested)
+                cells.imag[cells.imag == missing] = np.nan
+                return work(trees, sparse_reader(cells, entries), len(batch))
+            columns = [_as_numbers(batch.field(name), levels[name], missing) for name in features]
             return work(trees, dense_reader(np.reshape(columns, (-1, len(batch)))), len(batch))
 
         inputs = ["slots", "slot_values"] if reads_slots else features or [F.lit(0)]
@@ -192,12 +213,13 @@ class Ensemble:
         return trees, {name: list(known) for name, known in codes.items()}
 
 
-def _as_numbers(column: pa.Array, levels: list[str]) -> np.ndarray:
+def _as_numbers(column: pa.Array, levels: list[str], missing: float | None) -> np.ndarray:
     """A column as doubles, NaN if missing. A category gives its place in `levels`, or else -1."""
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
         places = pc.index_in(column, pa.array(levels, column.type)).fill_null(-1)
-        column = pc.if_else(pc.equal(column, ""), None, places)
-    return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+        column, missing = pc.if_else(pc.equal(column, ""), None, places), None
+    numbers = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+    return numbers if missing is None else np.where(numbers == missing, np.nan, numbers)
 
 
 def loss_history(ensemble: Ensemble, rows: DataFrame, by: str) -> DataFrame:

@@ -30,9 +30,10 @@ LEAF = -1
 EVERY_ROW = -1
 PADDING = 2**53
 
-# Given the feature of each node, a reader gives a function from each row's node to the row's
-# value of that node's feature, which is NaN if missing.
-Reader = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
+# Given the feature of each node, a reader gives a function from some rows and their nodes to each
+# row's value of its node's feature, which is NaN if missing.
+Rows = np.ndarray | slice
+Reader = Callable[[np.ndarray], Callable[[Rows, np.ndarray], np.ndarray]]
 
 
 def new_leaves(node_nos: np.ndarray | list[int]) -> np.ndarray:
@@ -70,12 +71,16 @@ def walk(
     missing_right = is_test & ~tree["missing_left"]
     children, read = left_children(tree), reader(tree["feature"])
     for _ in range(depth(tree)):
-        values = read(places)
+        # Picking out the rows that are still on their way pays once most have arrived.
+        moving = np.flatnonzero(is_test.take(places))
+        rows = slice(None) if visit or 3 * len(moving) > n_rows else moving
+        here = places[rows]
+        values = read(rows, here)
         if visit:
-            visit(places, values)
-        goes_right = (values < low.take(places)) | (values >= high.take(places))
-        goes_right |= np.isnan(values) & missing_right.take(places)
-        places = children.take(places) + goes_right
+            visit(here, values)
+        goes_right = (values < low.take(here)) | (values >= high.take(here))
+        goes_right |= np.isnan(values) & missing_right.take(here)
+        places[rows] = children.take(here) + goes_right
     return places
 
 
@@ -93,11 +98,11 @@ def running_margins(
 def dense_reader(columns: np.ndarray) -> Reader:
     """Read from a matrix with one line per feature."""
     n_rows = columns.shape[1]
-    rows = np.arange(n_rows)
+    numbers = np.arange(n_rows)
 
-    def reader(features: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    def reader(features: np.ndarray) -> Callable[[Rows, np.ndarray], np.ndarray]:
         starts = np.maximum(features, 0) * n_rows
-        return lambda places: columns.take(starts.take(places) + rows)
+        return lambda rows, places: columns.take(starts.take(places) + numbers[rows])
 
     return reader
 
@@ -143,14 +148,14 @@ def sparse_reader(cells: np.ndarray, entries: np.ndarray) -> Reader:
     """Read from the result of `index_cells`. A feature that a row does not store is missing."""
     cell_features, cell_values = cells.real.copy(), cells.imag.copy()
 
-    def reader(features: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    def reader(features: np.ndarray) -> Callable[[Rows, np.ndarray], np.ndarray]:
         firsts = np.searchsorted(cell_features, features, "left").astype(entries.dtype)
         ends = np.searchsorted(cell_features, features, "right").astype(entries.dtype)
 
-        def read(places: np.ndarray) -> np.ndarray:
+        def read(rows: Rows, places: np.ndarray) -> np.ndarray:
             # Unsigned subtraction wraps around, so the minimum is the row's next cell from there.
             first = firsts.take(places)
-            number = (entries - first).min(axis=0) + first
+            number = (entries[:, rows] - first).min(axis=0) + first
             is_stored = (number >= first) & (number < ends.take(places))
             return np.where(is_stored, cell_values.take(number), np.nan)
 

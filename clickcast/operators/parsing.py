@@ -74,12 +74,14 @@ class LineFormat:
         split = lines.where(self.is_well_formed()).select(*keep, _fields().alias("_fields"))
         return split.select(*keep, *self._columns(number_type))
 
-    def parse_all(self, lines: DataFrame, keep: Sequence[str] = ("line_pos",)) -> DataFrame:
+    def parse_all(
+        self, lines: DataFrame, keep: Sequence[str] = ("line_pos",), number_type: str = "double"
+    ) -> DataFrame:
         """Every line with a `well_formed` flag. All fields of a malformed line are null."""
         split = lines.withColumn("well_formed", self.is_well_formed()).withColumn(
             "_fields", F.when(F.col("well_formed"), _fields())
         )
-        return split.select(*keep, "well_formed", *self._columns("double"))
+        return split.select(*keep, "well_formed", *self._columns(number_type))
 
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The other lines, unchanged, with `n_fields`, the first `reason` and its `bad_field`."""
@@ -108,6 +110,17 @@ def with_submission_ids(lines: DataFrame, first_id: int = FIRST_TEST_ID) -> Data
     return number_rows(lines, ["line_pos"], "id", first_id)
 
 
+def field_count() -> Column:
+    return F.size(_fields()).alias("n_fields")
+
+
+def infer_width(lines: DataFrame) -> int:
+    """The commonest number of fields in a line, and the largest of those that tie."""
+    widths = lines.groupBy(field_count()).count()
+    commonest = widths.orderBy(F.desc("count"), F.desc("n_fields")).first()
+    return commonest.n_fields if commonest else 1
+
+
 def _with_width(lines: DataFrame, n_fields: int) -> DataFrame:
     pattern = rf"(?:[^\t]*+\t){{{n_fields - 1}}}[^\t]*+"
     return lines.where(_matches(F.col("line_text"), pattern)).withColumn("_fields", _fields())

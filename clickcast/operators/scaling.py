@@ -90,6 +90,11 @@ class Scaler:
         unknown = dict.fromkeys(layout.numbers, (None, None))
         return cls(unknown | {row.feature: (row.mean, row[deviation]) for row in found})
 
+    @classmethod
+    def from_json(cls, saved: dict | None) -> Scaler | None:
+        """The scaler whose `statistics` were saved, if any were."""
+        return None if saved is None else cls({name: tuple(pair) for name, pair in saved.items()})
+
     def scaled(self, name: str) -> Column:
         """(x - mean) / deviation. A column without spread gives 0, and null stays null."""
         mean, deviation = self.statistics[name]
@@ -102,12 +107,20 @@ class Scaler:
         return scaled if missing is None else scaled.fillna(missing, list(self.statistics))
 
 
-def standardize_each(rows: DataFrame, by: str, layout: Layout = CLICK_LOG) -> DataFrame:
-    """Standardise each of a few named data sets, such as splits, by its own statistics."""
+def fit_each(rows: DataFrame, by: str, layout: Layout = CLICK_LOG) -> dict[str, Scaler]:
+    """A scaler for each of a few named data sets, such as splits."""
     scalers: dict[str, Scaler] = {}
     for row in moments(rows, [by], layout).collect():
         scaler = scalers.setdefault(row[by], Scaler({}))
         scaler.statistics[row.feature] = (row.mean, row.sd_population)
+    return scalers
+
+
+def standardize_each(
+    rows: DataFrame, by: str, layout: Layout = CLICK_LOG, scalers: dict[str, Scaler] | None = None
+) -> DataFrame:
+    """Standardise each named data set by its own statistics, which `fit_each` may have found."""
+    scalers = scalers or fit_each(rows, by, layout)
 
     def scaled(name: str) -> Column:
         cases = [F.when(F.col(by) == key, scaler.scaled(name)) for key, scaler in scalers.items()]

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.layout import CLICK_LOG, Layout
-from clickcast.operators.parsing import LineFormat, with_submission_ids
+from clickcast.operators.parsing import (
+    LineFormat,
+    field_count,
+    infer_width,
+    parse_inferred,
+    with_submission_ids,
+)
 from clickcast.operators.reshaping import stack
+from clickcast.runtime import session_setting
+from clickcast.sources.files import Files
 from clickcast.sources.lines import read_lines
 
 TRAIN_SOURCE = "train_lines"
@@ -30,17 +38,48 @@ def only_split(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
 
 
+def _validate(
+    lines: DataFrame,
+    line_format: LineFormat,
+    keep: Sequence[str],
+    number_type: str,
+    rows_folder: str,
+    quarantine_folder: str,
+) -> DataFrame:
+    """Read and check the lines once, store both kinds, and return the stored typed rows.
+
+    Both kinds come out of one write, so the files of the typed rows have an empty column `_raw`.
+    """
+    spark = lines.sparkSession
+    files, typed = Files(spark), line_format.parse(lines, keep, number_type).schema
+    if files.exists(rows_folder):
+        raise FileExistsError(f"{rows_folder} already exists")
+    raw = F.when(~F.col("well_formed"), F.struct(*lines.columns)).alias("_raw")
+    checked = line_format.parse_all(lines, lines.columns, number_type)
+    checked = checked.select(*typed.names, raw, "well_formed")
+    with files.scratch_folder(f"{rows_folder}.parts") as folder:
+        # With a writer for each kind, a task need not sort its rows first.
+        with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            checked.write.mode("append").partitionBy("well_formed").parquet(folder)
+        rejected = spark.read.schema(checked.schema).parquet(folder).where(~F.col("well_formed"))
+        line_format.malformed(rejected.select("_raw.*")).write.parquet(quarantine_folder)
+        if not files.exists(f"{folder}/well_formed=true"):
+            return store(spark.createDataFrame([], typed), rows_folder)
+        files.rename(f"{folder}/well_formed=true", rows_folder)
+    return spark.read.schema(typed).parquet(rows_folder)
+
+
 def read_labelled(
     spark: SparkSession,
     path: str,
     output: str,
     layout: Layout = CLICK_LOG,
     number_type: str = "double",
+    keep: Sequence[str] = ("line_pos",),
 ) -> DataFrame:
-    """(line_pos, label, features) of the good lines. The others go to the output's quarantine."""
-    lines, line_format = read_lines(spark, path), LineFormat(True, layout)
-    line_format.malformed(lines).write.parquet(f"{output}/quarantine/{TRAIN_SOURCE}")
-    return line_format.parse(lines, number_type=number_type)
+    """(`keep`, label, features) of the good lines. The others go to the output's quarantine."""
+    folders = f"{output}/rows/{TRAIN_SOURCE}", f"{output}/quarantine/{TRAIN_SOURCE}"
+    return _validate(read_lines(spark, path), LineFormat(True, layout), keep, number_type, *folders)
 
 
 def read_unlabelled(
@@ -51,9 +90,9 @@ def read_unlabelled(
     number_type: str = "double",
 ) -> DataFrame:
     """(id, features) of the good lines. The others go to the quarantine with their ids."""
-    lines, line_format = with_submission_ids(read_lines(spark, path)), LineFormat(False, layout)
-    line_format.malformed(lines).write.parquet(f"{output}/quarantine/{TEST_SOURCE}")
-    return line_format.parse(lines, ["id"], number_type)
+    lines = with_submission_ids(read_lines(spark, path))
+    folders = f"{output}/rows/{TEST_SOURCE}", f"{output}/quarantine/{TEST_SOURCE}"
+    return _validate(lines, LineFormat(False, layout), ["id"], number_type, *folders)
 
 
 def read_splits(
@@ -70,11 +109,9 @@ def read_splits(
     The typed rows are stored before they are split, so that no later step parses text again.
     """
     labelled = read_labelled(spark, train_path, output, layout, number_type)
-    labelled = store(labelled.withColumnRenamed("line_pos", "id"), f"{output}/rows/{TRAIN_SOURCE}")
     unlabelled = read_unlabelled(spark, test_path, output, layout, number_type)
-    unlabelled = store(unlabelled, f"{output}/rows/{TEST_SOURCE}")
     sources = {
-        TRAIN_SOURCE: split(labelled, "id"),
+        TRAIN_SOURCE: split(labelled.withColumnRenamed("line_pos", "id"), "id"),
         TEST_SOURCE: unlabelled.withColumn("split", F.lit("test")),
     }
     return stack(sources, "source").select(*ROW_COLUMNS, *layout.features)
@@ -84,7 +121,18 @@ def ingest_job(
     spark: SparkSession, train_path: str, output: str, layout: Layout = CLICK_LOG
 ) -> DataFrame:
     """Load a labelled log into the typed table `rows`, beside its `quarantine`."""
-    return store(read_labelled(spark, train_path, output, layout), f"{output}/rows")
+    lines, line_format = read_lines(spark, train_path), LineFormat(True, layout)
+    folders = f"{output}/rows", f"{output}/quarantine/{TRAIN_SOURCE}"
+    return _validate(lines, line_format, ["line_pos"], "double", *folders)
+
+
+def read_unfamiliar(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Type a log whose layout is unknown. Lines not of the commonest width go to `quarantine`."""
+    lines = read_lines(spark, path)
+    width = infer_width(lines)
+    others = lines.select("*", field_count()).where(F.col("n_fields") != width)
+    others.write.parquet(f"{output}/quarantine")
+    return parse_inferred(lines, width)
 
 
 def quarantine_job(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.operators import parsing, reshaping
 from clickcast.operators.parsing import LABELLED, UNLABELLED, with_submission_ids
-from clickcast.plans.ingest import ingest_job, quarantine_job
+from clickcast.plans.ingest import ingest_job, quarantine_job, read_unfamiliar
 from clickcast.queries.sql_parts import (
     CATEGORIES,
     FEATURES,
@@ -78,9 +78,9 @@ FROM kinds GROUP BY place
 
 
 def scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 40-field training lines under guessed names and types, as a first look at a new log."""
-    lines = Tables(spark, sf_dir).read_spread("train_lines")
-    return parsing.parse_inferred(lines, len(LABELLED.names))
+    """The training lines under a guessed width, names and types, as a first look at a new log."""
+    path = Tables(spark, sf_dir).path("train_lines")
+    return read_unfamiliar(spark, path, new_folder(spark, "unfamiliar"))
 
 
 def quarantine_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

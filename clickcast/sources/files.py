@@ -60,6 +60,12 @@ class Files:
         with closing(system.open(location)) as stream:
             return json.loads(self._io.readFullyToByteArray(stream))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path that does not exist yet."""
+        system, location = self._locate(new_path)
+        if system.exists(location) or not system.rename(self._path(path), location):
+            raise FileExistsError(new_path)
+
     def make_folder(self, prefix: str) -> str:
         """Make a folder whose path is the prefix plus a unique suffix."""
         folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
@@ -102,5 +108,4 @@ class Files:
                 for part in parts:
                     with closing(system.open(self._path(part))) as source:
                         self._io.copyBytes(source, target, COPY_BUFFER_BYTES)
-        if system.exists(location) or not system.rename(joined, location):
-            raise FileExistsError(path)
+        self.rename(joined.toString(), path)

@@ -32,8 +32,15 @@ def score_with_linear_models(
     """
     # A batch may be a single file, and hashing a row costs far more than moving it.
     rows = impressions.repartition(shuffle_partitions(impressions.sparkSession), "row_id")
-    scored = models.score(rows, scaler, ["row_id"]).drop("margin")
-    return append_to_files(scored, f"{output}/predictions", interval)
+    folder = f"{output}/predictions"
+
+    def score(some: DataFrame) -> DataFrame:
+        return models.score(some, scaler, ["row_id"]).drop("margin")
+
+    if models.fits_broadcast:
+        return append_to_files(score(rows), folder, interval)
+    schema = "row_id bigint, model_name string, probability double"
+    return write_to_table(rows, folder, schema, interval, score)
 
 
 def score_lines_with_trees(

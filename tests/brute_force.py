@@ -150,14 +150,12 @@ class Columns:
         passes = values < node.threshold if node.category is None else values == node.category
         return np.where(self.missing[node.feature], node.missing_left, passes)
 
-    def tests(self, inside: np.ndarray, min_level_rows: float):
+    def tests(self, inside: np.ndarray):
         for name, values in self.values.items():
             for value in sorted(set(values[inside & ~self.missing[name]])):
-                is_number = name in self.layout.numbers
-                if is_number or (values == value).sum() >= min_level_rows:
-                    for missing_left in (True, False):
-                        cut = (value, None) if is_number else (None, value)
-                        yield Node(0, 0, name, *cut, missing_left)
+                cut = (value, None) if name in self.layout.numbers else (None, value)
+                for missing_left in (True, False):
+                    yield Node(0, 0, name, *cut, missing_left)
 
     def reach(self, nodes: list[Node]) -> dict[tuple[int, int], np.ndarray]:
         """Which rows reach each (round_no, node_no)."""
@@ -208,7 +206,7 @@ def boost(
     def grow(round_no: int, node_no: int, inside: np.ndarray, gh: np.ndarray) -> list[Node]:
         tests = []
         if node_no < 2**params.max_depth:
-            tests = list(columns.tests(inside, params.min_child_rows))
+            tests = list(columns.tests(inside))
         gains = [gain(gh, inside, columns.goes_left(test), params) for test in tests]
         best = max(gains, default=-math.inf)
         if best < max(params.gamma, 1e-9):

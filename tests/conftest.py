@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from clickcast.models import sums
 from clickcast.runtime import (
     BROADCAST_SETTING,
     SHARED_FOLDER_SETTING,
@@ -27,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +57,9 @@ def odd(spark, odd_folder) -> Tables:
 
 
 @pytest.fixture
-def cluster_sized(spark):
+def cluster_sized(spark, monkeypatch):
     """Make small inputs take the paths of large ones: many partitions and nothing broadcast."""
+    monkeypatch.setattr(sums, "MIN_ROWS_PER_TASK", 1)
     with (
         session_setting(spark, BROADCAST_SETTING, "0"),
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),

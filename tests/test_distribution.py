@@ -16,10 +16,21 @@ from clickcast.models.sums import sum_vector
 from clickcast.operators.joins import salted_join
 from clickcast.operators.onehot import fit_dictionary, onehot_encode
 from clickcast.operators.ordering import number_rows, total_before
-from clickcast.queries import categories, evaluation, hashing, ingest, linear, sampling, trees
-from clickcast.runtime import BROADCAST_SETTING, session_setting, shared_folder
+from clickcast.queries import (
+    categories,
+    evaluation,
+    hashing,
+    ingest,
+    linear,
+    sampling,
+    sketches,
+    trees,
+)
+from clickcast.runtime import BROADCAST_SETTING, materialize_by_key, session_setting, shared_folder
+from clickcast.sources.lines import read_lines
 from clickcast.sources.scratch import ScratchTable
 from clickcast.sources.tables import spread
+from clickcast.streaming.monitors import batch_losses
 from tests.comparison import assert_same_table
 
 
@@ -103,7 +114,7 @@ def test_no_rows_pass_through_one_partition_or_a_cross_join(
 )
 def test_rows_are_hashed_or_scored_in_a_single_python_call(spark, odd_folder, query):
     plan = physical_plan(query(spark, odd_folder))
-    n_inputs = len(re.findall(r"FileScan parquet \[(?:row_id|line_pos)", plan))
+    n_inputs = len(re.findall(r"FileScan parquet \[(?:row_id|line_|label|[ic]\d)", plan))
     assert plan.count("ArrowEvalPython") == n_inputs
 
 
@@ -143,3 +154,38 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sketches.approx_dictionary_size,
+        sketches.approx_cross_cardinality,
+        sketches.approx_split_points,
+    ],
+)
+def test_sketches_merge_by_groups_of_tasks_and_then_by_feature(spark, odd_folder, query):
+    plan = physical_plan(query(spark, odd_folder))
+    by_feature = re.search(r"hashpartitioning\((place|feature_id)#\d+, \d+\)", plan)
+    assert re.search(r"hashpartitioning\([^)]*_tasks", plan[by_feature.end() :])
+    assert "SinglePartition" not in plan
+
+
+def test_models_over_the_limit_are_joined_and_score_the_same(spark, odd_folder):
+    with session_setting(spark, BROADCAST_SETTING, "1000000"):
+        joined = linear.linear_probability(spark, odd_folder)
+    sent = linear.linear_probability(spark, odd_folder)
+    assert "Join" in physical_plan(joined) and "Join" not in physical_plan(sent)
+    assert_same_table(joined.toArrow(), sent.toArrow())
+
+
+def test_a_batch_of_predictions_moves_to_the_stored_labels(odd, cluster_sized):
+    labels = materialize_by_key(odd.read("impressions").select("row_id", "label"), "row_id")
+    plan = physical_plan(batch_losses(odd.read("prediction_log"), labels))
+    labels_side = plan[plan.index("FileScan") :]
+    assert "ExistingRDD" in labels_side and not re.search("Exchange|Sort", labels_side)
+
+
+def test_text_files_are_numbered_without_python(spark, tmp_path):
+    (tmp_path / "day.txt").write_text("a\nb\n")
+    assert not re.search("Python|Arrow", physical_plan(read_lines(spark, str(tmp_path))))

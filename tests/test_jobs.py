@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
+from hashlib import md5
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,8 @@ from clickcast.models.trees.growth import BoostParams
 from clickcast.plans import linear_jobs, tree_jobs
 from clickcast.plans.boosting_run import BoostingRun, Schedule
 from clickcast.plans.feature_store import EncodedFeatures
+from clickcast.plans.ingest import read_unfamiliar
+from clickcast.queries import ingest, jobs, linear
 from tests import brute_force
 from tests.brute_force import labels_of, mean_loss, parse_lines, read_rows, sigmoid
 
@@ -199,3 +202,31 @@ def test_a_job_does_not_replace_earlier_output(spark, odd, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         tree_jobs.tree_submission_job(spark, *arguments)
     assert snapshot(tmp_path) == before
+
+
+def test_the_restarted_run_scores_every_new_impression(spark, odd_folder):
+    scored = jobs.boosting_restart_job(spark, odd_folder).collect()
+    ids = [row["row_id"] for row in read_rows(odd_folder, "new_impressions")]
+    assert sorted(row.row_id for row in scored) == sorted(ids)
+    assert all(0 < p < 1 for row in scored for p in row[1:])
+    assert len({row.predicted_50 for row in scored}) > 1
+
+
+def test_the_sweep_counts_the_buckets_that_training_fills(spark, odd_folder):
+    rows = read_rows(odd_folder, "impressions")
+    tokens = {f"{row[name] or ''}{k}" for row in rows for name, k in CLICK_LOG.category_ids.items()}
+    crosses = {
+        f"{row[a] or ''}{row[b] or ''}{k}" for row in rows for k, (a, b) in CLICK_LOG.crosses.items()
+    }
+    for result in linear.hash_size_sweep(spark, odd_folder).collect():
+        texts = tokens | crosses if result.with_crosses else tokens
+        buckets = {int(md5(text.encode()).hexdigest(), 16) % result.n_buckets for text in texts}
+        assert result.used_buckets == len(buckets) and result.valid_logloss > 0
+
+
+def test_an_unfamiliar_log_keeps_its_commonest_width(spark, odd, tmp_path):
+    lines = read_rows(odd.folder, "train_lines")
+    wide = {line["line_pos"] for line in lines if line["line_text"].count("\t") == 39}
+    assert {row.line_pos for row in ingest.scan_inferred(spark, odd.folder).collect()} == wide
+    assert len(read_unfamiliar(spark, odd.path("train_lines"), str(tmp_path)).columns) == 41
+    assert pq.read_table(tmp_path / "quarantine").num_rows == len(lines) - len(wide)
