@@ -155,3 +155,22 @@ def test_stages_on_odd_rows_and_on_none(spark, small_folder, stage, n_kept):
 def test_the_command_line_writes_a_result(spark, small_folder, texts, tmp_path):
     main(["quality_verdicts", small_folder, str(tmp_path / "verdicts")])
     assert pq.read_table(tmp_path / "verdicts").num_rows == len(texts)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.bpe_round_trip,
+        queries.repeated_passages,
+        queries.quality_scores,
+        queries.language_model_scores,
+        queries.predicted_languages,
+        queries.near_duplicate_components,
+    ],
+)
+def test_a_corpus_without_any_word(spark, tmp_path, query):
+    rows = [(k, text, "en", None, None) for k, text in enumerate([None, "", " \n", None])]
+    table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, [(k, k % 2) for k in range(4)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(row.doc_id for row in query(spark, tmp_path).collect()) == [0, 1, 2, 3]
