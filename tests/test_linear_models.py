@@ -9,7 +9,6 @@ from clickcast.models.descent import DescentParams, fit_by_descent
 from clickcast.models.logistic import fit_logistic, sweep_hash_sizes
 from clickcast.models.saved_linear import SavedModels
 from clickcast.models.sums import SUM_BYTES
-from clickcast.operators.hashing import QuadraticHasher
 from clickcast.operators.parsing import LABELLED
 from clickcast.operators.scaling import Scaler
 from clickcast.queries import linear
@@ -74,7 +73,7 @@ def test_fit_refuses_other_labels(odd):
 
 
 def test_saved_weights_must_fit_the_hash_size(spark, odd):
-    models = SavedModels.load(spark, odd.folder, QuadraticHasher(n_buckets=2048))
+    models = SavedModels.load(spark, odd.folder, n_buckets=2048)
     rows = odd.read("impressions")
     with pytest.raises(ValueError, match="do not fit"):
         models.score(rows, Scaler.fit(rows), ["row_id"])
