@@ -143,15 +143,17 @@ class Words:
         data, starts, sizes = self.data, self.starts, self.ends - self.starts
         lowered = np.zeros(len(data) + 8, np.uint8)
         lowered[:-8] = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(32)
-        # Words are read eight bytes at a time. Most end within the first eight.
+        # Words are read eight bytes at a time: the first, the last and, seldom, those between.
         eights = np.ndarray(len(data), "<u8", lowered, strides=1)
-        hashes = mix(eights[starts] & LOW_BYTES[np.minimum(sizes, 8)])
+        hashes = mix(eights[starts] & LOW_BYTES.take(sizes, mode="clip"))
         long = np.flatnonzero(sizes > 8)
-        n_more = (sizes[long] - 1) // 8
-        word, skip = np.repeat(long, n_more), 8 * (places(n_more) + 1)
-        more = eights[starts[word] + skip] & LOW_BYTES[np.minimum(sizes[word] - skip, 8)]
-        more = mix(more + skip.view(np.uint64) * GOLDEN)
-        hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
+        hashes[long] += mix(eights[self.ends.take(long) - 8] + GOLDEN)
+        longer = np.flatnonzero(sizes > 16)
+        n_between = (sizes[longer] - 9) // 8
+        skips = 8 * (places(n_between) + 1)
+        between = eights[np.repeat(starts[longer], n_between) + skips]
+        between = mix(between + skips.view(np.uint64) * GOLDEN)
+        hashes[longer] += np.add.reduceat(between, offsets_of(n_between)[:-1])
         return hashes + sizes.view(np.uint64) * GOLDEN
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm.batches import run_sums, slices
+from clickcast.llm.batches import run_starts, run_sums, slices
 from clickcast.llm.hash_arrays import Shard
 from clickcast.llm.ngram_counts import count_bucket_tokens, count_ngrams
 from clickcast.llm.ngram_layout import (
@@ -24,19 +23,19 @@ from clickcast.llm.ngram_layout import (
     GRAMS,
     TEXT_START,
     Layout,
-    blocks,
     buckets_of,
     padded_tokens,
     shard_name,
 )
 from clickcast.llm.task_files import is_mounted
+from clickcast.runtime import broadcast_object
 from clickcast.sources.files import Files
 
 MANIFEST = "model.json"
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 SHARD_TOKENS = 1 << 20
-SCORING_BYTES = 6 << 20
-# How many shards a task keeps open, if they are mapped and if they had to be read.
+SCORING_BYTES = 4 << 20
+# How many shards a worker keeps open, if they are mapped and if they had to be read.
 MAX_MAPPED_SHARDS, MAX_READ_SHARDS = 16384, 32
 SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -86,13 +85,15 @@ class KneserNeyModel:
         empty text is just the end token. Other columns are ignored.
         """
         layout, order = Layout(self.bucket_tokens, self.shard_tokens), len(self.tallies)
+        # A worker keeps a broadcast object from task to task, and with it the mapped shards.
+        tables = broadcast_object(docs.sparkSession, _MappedTables(self, layout))
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = _MappedTables(self, layout)
+            pa.default_memory_pool().release_unused()
             for batch in slices(batches, SCORING_BYTES):
                 pieces = (padded_tokens(piece["text"], order) for piece in slices([batch]))
                 tokens, n_tokens = map(np.concatenate, zip(*pieces))
-                probabilities, counts = tables.probabilities(tokens)
+                probabilities, counts = tables.value.probabilities(tokens)
                 unigrams = (counts + 1) / (self.n_tokens + self.n_types + 1)
                 yield pa.record_batch(
                     {
@@ -109,7 +110,7 @@ class KneserNeyModel:
 
 
 class _MappedTables:
-    """A task's view of a model. It maps each shard when it first needs it.
+    """A worker's view of a model. It maps each shard when it first needs it.
 
     At each length, P = own * kept + passed * P of the length below. An n-gram gives what it `kept`
     after discounting, and its context gives the two weights.
@@ -118,8 +119,8 @@ class _MappedTables:
     def __init__(self, model: KneserNeyModel, layout: Layout):
         self._model, self._layout, self._empty = model, layout, set(model.empty)
         self._discounts = [np.array([0, *estimate_discounts(row[3:])]) for row in model.tallies]
-        capacity = MAX_MAPPED_SHARDS if is_mounted(model.folder) else MAX_READ_SHARDS
-        self._shard = lru_cache(capacity)(self._open)
+        self._capacity = MAX_MAPPED_SHARDS if is_mounted(model.folder) else MAX_READ_SHARDS
+        self._shards: dict[str, tuple[Shard, list[np.ndarray]]] = {}
 
     def probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token but the start marks: its probability, and how often training saw it.
@@ -129,15 +130,18 @@ class _MappedTables:
         """
         order = len(self._model.tallies)
         padded, owners = np.append(tokens, TEXT_START), tokens[order - 2 :]
-        by_bucket = np.argsort(buckets_of(owners).astype(np.uint16), kind="stable")
-        terms = np.empty((len(owners), 4))
-        for places in (by_bucket[block] for block in blocks(len(owners))):
+        buckets = buckets_of(owners).astype(np.uint16)
+        by_bucket = np.argsort(buckets, kind="stable")
+        cuts = run_starts(self._layout.first_buckets.take(np.sort(buckets, kind="stable")))
+        terms = np.empty((4, len(owners)))
+        for places in np.split(by_bucket, cuts[1:]):
             words = [padded[k:].take(places) for k in range(order)]
-            terms[places] = np.column_stack(self._terms(words))
+            for term, values in zip(terms, self._terms(words)):
+                term[places] = values
 
         n_types, total, _, once, twice, *_ = self._model.tallies[0]
         own, passed = self._weights(1, np.array([[total, once, twice, n_types - once - twice]]))
-        kept, raw, longer, share = terms.T
+        kept, raw, longer, share = terms
         probabilities = longer[:-1] + share[:-1] * (own * kept[1:] + passed / (n_types + 1))
         is_token = tokens[order - 1 :] != TEXT_START
         return probabilities[is_token], raw[1:][is_token]
@@ -147,20 +151,31 @@ class _MappedTables:
 
         The last word's probability is `longer` plus `share` times its probability on its own.
         """
+        encoded = pa.array(words[-2]).dictionary_encode()
+        owners, numbers = [encoded.dictionary.to_numpy()], encoded.indices.to_numpy()
+        single = self._look_up(GRAMS, owners, unseen=(0.0, 0.0))
+        weights = self._look_up(CONTEXTS, owners, unseen=(0.0, 1.0))
+        *single, own, passed = (column.take(numbers) for column in single + weights)
+
         longer, share = 0.0, 1.0
         for length in range(2, len(words) + 1):
-            own, passed = self._look_up(CONTEXTS, words[-length:-1], unseen=(0.0, 1.0))
+            if length > 2:
+                own, passed = self._look_up(CONTEXTS, words[-length:-1], unseen=(0.0, 1.0))
             (kept,) = self._look_up(GRAMS, words[-length:], unseen=(0.0,))
             longer, share = own * kept + passed * longer, passed * share
-        return [*self._look_up(GRAMS, words[-2:-1], unseen=(0.0, 0.0)), longer, share]
+        return [*single, longer, share]
 
     def _look_up(self, kind: str, words: list[np.ndarray], unseen: tuple) -> list[np.ndarray]:
         keys = self._layout.keys(kind, words)
         results = [np.full(len(keys), value) for value in unseen]
         for number, places in self._layout.group(keys):
             if (name := shard_name(kind, len(words), number)) not in self._empty:
-                shard, columns = self._shard(kind, len(words), name)
-                rows = shard.look_up(keys.take(places))
+                if name not in self._shards:
+                    if len(self._shards) == self._capacity:
+                        self._shards.popitem()
+                    self._shards[name] = self._open(kind, len(words), name)
+                shard, columns = self._shards[name]
+                rows = shard.look_up(keys[places])
                 for result, column in zip(results, columns):
                     result[places] = column.take(rows)
         return results

@@ -183,7 +183,7 @@ def count_ngrams(
     ends = np.cumsum(PASS_RATIO ** np.arange(n_passes))
     passes = np.searchsorted(ends / ends[-1], before[:-1] / (before[-1] + 1))
     # A shard is written once, so all its buckets belong to the pass of the first.
-    passes = passes[layout.first_buckets()]
+    passes = passes[layout.first_buckets]
 
     def store_shards(parts: DataFrame, min_length: int) -> DataFrame:
         """Sum and store all parts, but for tallies and n-grams below a length, which pass on."""

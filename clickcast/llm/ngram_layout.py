@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from clickcast.llm.batches import Words, mix, offsets_of, run_starts, sequence_hashes
+from clickcast.llm.batches import Words, mix, offsets_of, sequence_hashes, sort_hashes
 
 GRAMS, CONTEXTS = "grams", "contexts"
 TEXT_START, TEXT_END = mix(np.array([1, 2], np.uint64))
@@ -53,6 +53,7 @@ class Layout:
     That word's bucket owns a range of keys in proportion to its `bucket_tokens`, and the entries
     are hashed into this range. Small buckets share a shard, which is then `whole`: it holds all
     that its shorter entries derive from. The bucket of a frequent word is spread over many shards.
+    `first_buckets` has, for every bucket, the first one that shares its shard.
     """
 
     def __init__(self, bucket_tokens: Sequence[int], shard_tokens: int):
@@ -69,6 +70,8 @@ class Layout:
             room -= size
         firsts, self.whole = zip(*shards)
         self._firsts = np.array(firsts, np.uint64)
+        opens_shard = np.isin(self._starts[:-1], self._firsts)
+        self.first_buckets = np.maximum.accumulate(np.arange(N_BUCKETS) * opens_shard)
 
     @property
     def n_shards(self) -> int:
@@ -89,14 +92,11 @@ class Layout:
         shards = np.flatnonzero(np.diff(starts, append=len(keys)))
         return shards, starts[shards]
 
-    def group(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def group(self, keys: np.ndarray) -> Iterable[tuple[int, np.ndarray | slice]]:
         """The shards that some keys lie in, each with the places of its keys."""
-        shards = np.searchsorted(self._firsts[1:], keys, "right")
-        order = np.argsort(shards, kind="stable")
-        starts = run_starts(shards.take(order))
-        return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
-
-    def first_buckets(self) -> np.ndarray:
-        """For every bucket, the first one that shares its shard."""
-        opens = np.isin(self._starts[:-1], self._firsts)
-        return np.maximum.accumulate(np.arange(N_BUCKETS) * opens)
+        low, high = np.searchsorted(self._firsts[1:], np.array([keys.min(), keys.max()]), "right")
+        if low == high:
+            return [(low, slice(None))]
+        order, keys = sort_hashes(keys)
+        shards, starts = self.cut(keys)
+        return zip(shards.tolist(), np.split(order, starts[1:]))
