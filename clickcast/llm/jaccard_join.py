@@ -7,6 +7,10 @@
 3. Linked sets share one of their rarest shingles. That tells which shards a shard must search.
 4. A task builds one shard's inverted lists and searches them with DivideSkip. It returns link
    counts and a spanning forest, never the pairs.
+
+Counting the links of g near copies takes g * g / 2 comparisons. Where only components are wanted,
+a trial search with a fixed effort per set first connects such groups, and step 4 then leaves out
+the pairs that are connected already.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from clickcast.llm.batches import (
 from clickcast.llm.components import smallest_reachable
 from clickcast.llm.divide_skip import InvertedIndex
 from clickcast.llm.frames import packed, scratch_tables, unpacked, whole_text, with_group_totals
+from clickcast.llm.set_shards import all_routes, deal, deal_trials, tree_routes
 from clickcast.runtime import materialize
 
 CELL_BYTES = 4 << 20
@@ -177,10 +182,10 @@ def _shingle_sets(
     )
 
 
-def _shards(sets: DataFrame, shard_shingles: int) -> DataFrame:
-    """One row per distinct set that can have a partner. Large groups fill several shards."""
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row per distinct set that can have a partner, under the smallest id that has it."""
     alike = [name for name in SETS.names if name not in ("doc_id", "digest")]
-    distinct = (
+    return (
         sets.where("anchor is not null")
         .groupBy("digest")
         .agg(
@@ -189,25 +194,6 @@ def _shards(sets: DataFrame, shard_shingles: int) -> DataFrame:
             *(F.first(name).alias(name) for name in alike),
         )
     )
-    n_parts = F.ceil(F.sum("n_shingles") / shard_shingles).alias("n_parts")
-    sized = with_group_totals(distinct, "anchor", "digest", n_parts)
-    return sized.withColumn("shard", F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "n_parts")))
-
-
-def _routes(shards: DataFrame) -> DataFrame:
-    """The pairs (asking, asked) of shards between which a link is possible."""
-    holders = (
-        shards.select("shard", "n_probes", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "shard")
-        .agg(F.count("*").alias("n_sets"), F.expr("any(place < n_probes)").alias("probes"))
-    )
-    return (
-        holders.alias("a")
-        .join(holders.alias("b"), "shingle")
-        .where("a.probes and (a.shard != b.shard or b.n_sets > 1)")
-        .selectExpr("a.shard as asking", "b.shard as asked")
-        .distinct()
-    )
 
 
 def _links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
@@ -216,6 +202,8 @@ def _links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.nda
     shingles, lengths = from_blobs(rows["shingles"], np.uint64)
     sets = np.split(shingles, np.cumsum(lengths)[:-1])
     indexed = np.flatnonzero(shards == rows["asked"][0].as_py())
+    if not len(indexed):
+        return
     index, indexed_sizes = InvertedIndex([sets[k] for k in indexed]), sizes[indexed]
     for row in np.flatnonzero(shards == rows["asking"][0].as_py()):
         first = bisect_right(indexed, row)
@@ -228,7 +216,7 @@ def _links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.nda
                 yield row, indexed[found[linked]]
 
 
-def _search(similarity: Similarity, rows: pa.Table) -> pa.Table:
+def _search_route(similarity: Similarity, rows: pa.Table) -> pa.Table:
     """For each set with a link on this route: the documents it links with, and its local root."""
     rows = rows.sort_by([("n_shingles", "ascending"), ("digest", "ascending")])
     roots, copies = rows["doc_id"].to_numpy().copy(), rows["copies"].to_numpy()
@@ -243,19 +231,37 @@ def _search(similarity: Similarity, rows: pa.Table) -> pa.Table:
     return pa.table(found).filter(n_links > 0)
 
 
+def _search(routes: DataFrame, shards: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring the one or two shards of each route together in a task, and search them."""
+    members = shards.select("shard", "doc_id", "digest", "copies", "n_shingles", "shingles")
+    return (
+        routes.withColumn("shard", F.explode(F.array_distinct(F.array("asking", "asked"))))
+        .join(members, "shard")
+        .groupBy("asking", "asked")
+        .applyInArrow(
+            lambda rows: _search_route(similarity, rows),
+            "digest binary, node long, other long, weight long",
+        )
+    )
+
+
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 80,
     shard_shingles: int = SHARD_SHINGLES,
     cell_bytes: int = CELL_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of `min_percent` or more.
 
     Returns (doc_id, n_shingles, component_id, n_links): the set's size, the smallest id that links
     lead to, and the number of other rows that the row links with directly. No link is missed.
-    Words are compared with A-Z lower-cased, and shingles by 64-bit hashes. The last two settings
-    bound the memory of a task and do not change the result.
+    Words are compared with A-Z lower-cased, and shingles by 64-bit hashes. `shard_shingles` and
+    `cell_bytes` bound the memory of a task and do not change the result.
+
+    Without `count_links` there is no `n_links`. The components are the same, and a large group of
+    close copies costs time in proportion to its size instead of its square.
 
     Every input row gives one output row, and other columns are ignored. A text with fewer words
     than a shingle is one shingle. A null or wordless text has none and links with nothing. Rows
@@ -268,17 +274,12 @@ def jaccard_components(
 
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         sets = store(_shingle_sets(docs, shingle_words, similarity, cell_bytes))
-        shards = store(_shards(sets.where(takes_part), shard_shingles))
-        found = store(
-            _routes(shards)
-            .withColumn("shard", F.explode(F.array_distinct(F.array("asking", "asked"))))
-            .join(shards.drop("anchor", "prefix", "n_probes", "n_parts"), "shard")
-            .groupBy("asking", "asked")
-            .applyInArrow(
-                lambda rows: _search(similarity, rows),
-                "digest binary, node long, other long, weight long",
-            )
-        )
+        distinct, known = store(_distinct_sets(sets.where(takes_part))), None
+        if not count_links:
+            trials = store(deal_trials(distinct, shard_shingles))
+            known = smallest_reachable(_search(tree_routes(trials), trials, similarity), store)
+        shards = store(deal(distinct, shard_shingles, known))
+        found = store(_search(all_routes(shards), shards, similarity))
 
         # A set's weights add up to its copies and all documents that it links with.
         sizes = sets.select("digest", "doc_id", "n_shingles")
@@ -287,17 +288,16 @@ def jaccard_components(
         totals = [F.min("doc_id").alias("other"), (F.sum("weight") - 1).alias("n_links")]
         members = store(with_group_totals(weights, "digest", "doc_id", *totals).where(takes_part))
 
-        copies = members.select(F.col("doc_id").alias("node"), "other")
-        roots = smallest_reachable(found.select("node", "other").union(copies), store)
+        links = found.select("node", "other").union(members.select("doc_id", "other"))
+        roots = smallest_reachable(links if count_links else links.union(known), store)
         rows = members.unionByName(sizes.where(~takes_part), allowMissingColumns=True)
-        return materialize(
-            rows.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("root", "doc_id").alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            )
+        result = rows.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("root", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
@@ -306,7 +306,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     Of rows that share that id one stays, the first by text. Rows with a null id are left out, as
     nothing can name them. Documents without words link with nothing, so they all stay.
     """
-    components = jaccard_components(docs, **settings)
+    components = jaccard_components(docs, count_links=False, **settings)
     keepers = components.where("doc_id = component_id").select("doc_id")
     first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
     kept = packed(docs).drop("text").join(keepers, "doc_id", "semi")

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickcast.llm import jaccard_join
 from clickcast.llm.components import smallest_reachable
 from clickcast.llm.divide_skip import InvertedIndex, merge_skip
 from clickcast.llm.frames import scratch_tables
@@ -53,8 +54,13 @@ def test_the_search_finds_every_set_with_enough_terms(sets, query, threshold, fi
     assert list(zip(*found)) == [item for item in overlaps if item[1] >= threshold]
 
 
-@pytest.mark.parametrize(("width", "percent", "shard_shingles"), [(5, 80, 1000), (2, 70, 10**6)])
-def test_families_of_edited_copies_link_as_in_brute_force(spark, width, percent, shard_shingles):
+@pytest.mark.parametrize(
+    ("width", "percent", "shard_shingles", "count_links"),
+    [(5, 80, 1000, True), (2, 70, 10**6, True), (5, 80, 300, False)],
+)
+def test_families_of_edited_copies_link_as_in_brute_force(
+    spark, width, percent, shard_shingles, count_links
+):
     draw, texts = random.Random(2), []
     for family, size in enumerate([150, 40, 10, 5, 2, 2, 1, 1]):
         members = [f"{prose(20, 99)} {prose(draw.randint(30, 120), family)}".split()]
@@ -68,8 +74,29 @@ def test_families_of_edited_copies_link_as_in_brute_force(spark, width, percent,
     draw.shuffle(texts)
     texts += ["a b c", "A  b\nC", "a b", "a " * 9, "a " * 5, "a " * 4]
     rows = [*enumerate(texts), *ODD_ROWS]
-    found = jaccard_components(table(spark, rows), width, percent, shard_shingles, 40_000)
-    assert sorted(map(tuple, found.collect())) == sorted(all_pairs(rows, width, percent))
+    docs = table(spark, rows)
+    found = jaccard_components(docs, width, percent, shard_shingles, 40_000, count_links)
+    wanted = [row if count_links else row[:-1] for row in all_pairs(rows, width, percent)]
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+
+
+def test_a_large_group_is_connected_without_searching_all_its_pairs(spark, monkeypatch):
+    words, n_copies, n_routes = prose(124, 8).split(), 1500, []
+    copies = [[*words[: k % 124], f"edit{k}", *words[k % 124 + 1 :]] for k in range(n_copies)]
+    # This one shares exactly 80% with a single member of the group, and less with all others.
+    straggler = copies[560] + prose(30, 9).split()
+    rows = list(enumerate(map(" ".join, [*copies, straggler, words[:60]])))
+    search = jaccard_join._search
+
+    def counted_search(routes, *others):
+        n_routes.append(routes.count())
+        return search(routes, *others)
+
+    monkeypatch.setattr(jaccard_join, "_search", counted_search)
+    kept = drop_near_duplicates(table(spark, rows), shard_shingles=1200)
+    assert sorted(by_id(kept)) == [0, n_copies + 1]
+    # The group fills 150 shards, which have 22,500 routes between them.
+    assert sum(n_routes) < n_copies
 
 
 def test_the_threshold_itself_links_and_odd_ids_are_defined(spark, cluster_sized):
