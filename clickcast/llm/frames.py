@@ -15,7 +15,8 @@ from clickcast.runtime import session_setting, shared_folder, shuffle_partitions
 from clickcast.sources.files import Files
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM this excludes just those characters, and it matches faster than a list of them.
+WORD = r"\S+"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -6,6 +6,8 @@ All of it is one projection of built-in functions, without a shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from clickcast.llm.frames import WORD, let, packed, unpacked
 SYMBOL = "[#*$%&|<>]"
 NOISE = f"{SYMBOL}+|[!?]{{2,}}"
 SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？।؟]"""
-MENU_SEPARATOR = "[|>›·•]"
+MENU_SEPARATORS = "|>›·•"
 # Whole lines that only steer a visitor through a site, and phrases of standard notices.
 NAVIGATION_LABEL = (
     r"^\W*(?:home|menu|search|log ?in|log ?out|sign (?:in|up|out)|contact us|about us|read more"
@@ -54,46 +56,69 @@ def line_fault(line: Column, words: Column, rules: Rules) -> Column:
         short = n_words - n_separators <= rules.max_words_per_menu_entry * n_entries
         return (n_entries >= 3) & short
 
+    # Looking for bytes is much faster than matching a pattern, and few lines have a separator.
+    has_separator = reduce(or_, map(line.contains, MENU_SEPARATORS))
+    n_separators = F.regexp_count(line, F.lit(f"[{MENU_SEPARATORS}]"))
     is_notice = n_words <= rules.max_notice_words
     stutters = F.size(F.filter(words, lambda word, k: word == F.get(words, k + 1)))
     return (
         F.when(n_words == 0, F.lit(None))
-        .when(let(F.regexp_count(line, F.lit(MENU_SEPARATOR)), is_menu), "navigation")
-        .when(is_notice & F.lower(line).rlike(NAVIGATION_LABEL), "navigation")
-        .when(is_notice & F.lower(line).rlike(BOILERPLATE_PHRASE), "boilerplate")
+        .when(has_separator & let(n_separators, is_menu), "navigation")
+        .when(is_notice & line.rlike(f"(?i){NAVIGATION_LABEL}"), "navigation")
+        .when(is_notice & line.rlike(f"(?i){BOILERPLATE_PHRASE}"), "boilerplate")
         .when(~line.rlike(SENTENCE_END), "no_punctuation")
         .when(too_many(F.regexp_count(line, F.lit(NOISE)), rules.max_noise_share), "noise")
         .when(too_many(stutters, rules.max_stutter_share), "stutter")
     )
 
 
-def repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of `width` words that the text has more than once."""
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+def _window_hashes(words: Column, width: int) -> Column:
+    """For each word, a hash of up to `width` words from there on, made of those of two halves."""
+    if width == 1:
+        return words
+    step = width // 2
+
+    def paired(halves: Column) -> Column:
+        return F.transform(halves, lambda half, k: F.xxhash64(half, F.get(halves, k + step)))
+
+    return let(_window_hashes(words, width - step), paired)
+
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, width)
+def _twinned_starts(windows: Column) -> Column:
+    """Of (key, start) structs, the sorted starts whose key another one has too."""
 
-    def repeated_starts(ranked: Column) -> Column:
+    def starts(ranked: Column) -> Column:
         def has_twin(this: Column, k: Column) -> Column:
-            return this["text"].isin(F.get(ranked, k - 1)["text"], F.get(ranked, k + 1)["text"])
+            return this["key"].isin(F.get(ranked, k - 1)["key"], F.get(ranked, k + 1)["key"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
+    return let(F.sort_array(windows), starts)
+
+
+def repeated_words(words: Column, width: int) -> Column:
+    """How many words lie in a window of `width` words that the text has more than once.
+
+    Hashes clear most windows cheaply, and the rest are compared by their words.
+    """
+
+    def keyed(key: Column, start: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"))
+
+    def spelled(start: Column) -> Column:
+        return keyed(F.concat_ws(" ", *(F.get(words, start + k) for k in range(width))), start)
+
     def covered(repeats: Column) -> Column:
         steps = F.transform(repeats, lambda start, k: F.get(repeats, k + 1) - start)
         return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(width)))
 
-    # Hashes cheaply clear the many texts without any repeat. The others compare the words.
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(
-        starts, lambda at: F.struct(F.array_join(window(at), " ").alias("text"), at.alias("start"))
-    )
-    return (
-        F.when(F.size(words) <= width, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - width + 1, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
-    )
+    def of_hashes(hashes: Column) -> Column:
+        suspects = _twinned_starts(F.transform(hashes, keyed))
+        repeats = _twinned_starts(F.transform(suspects, spelled))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(repeats, covered))
+
+    return F.when(F.size(words) <= width, 0).otherwise(let(_window_hashes(words, width), of_hashes))
 
 
 def _measures(text: Column, rules: Rules) -> Column:
