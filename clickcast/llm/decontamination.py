@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.frames import let, unpacked, variant, with_findings
+from clickcast.llm.frames import unpacked, variant, with_findings
 from clickcast.operators.joins import salted_join
 from clickcast.runtime import broadcast_limit, materialize
 
@@ -44,8 +44,10 @@ SENTENCE_OPENERS = """
 
 def _placeholder(token: Column, word: Column) -> Column:
     units = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_FORMS]
+    is_plain = (token == word) & (word >= "a") & ~word.isin(*NUMBER_WORDS, *units, *PRONOUNS)
     return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
+        F.when(is_plain, word)
+        .when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
         .when(word.isin(units), UNIT)
         .when(word.isin(PRONOUNS), PRONOUN)
         .when((token != word) & ~word.isin(SENTENCE_OPENERS), NAME)
@@ -53,32 +55,30 @@ def _placeholder(token: Column, word: Column) -> Column:
     )
 
 
-def canonical_forms(text: Column) -> Column:
-    """A generator of one row: the lower-cased `words` of a text, and its `template`."""
-
-    def forms(tokens: Column) -> Column:
-        return let(
-            F.transform(tokens, lambda token: F.lower(token)),
-            lambda words: F.struct(
-                words.alias("words"), F.zip_with(tokens, words, _placeholder).alias("template")
-            ),
-        )
-
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
-    return F.inline(F.array(let(tokens, forms)))
+def canonical_forms(texts: DataFrame) -> DataFrame:
+    """Replace the column `text` by its lower-cased `words` and its `template`."""
+    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+    return (
+        texts.withColumn("tokens", tokens)
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("template", F.zip_with("tokens", "words", _placeholder))
+        .drop("text", "tokens")
+    )
 
 
 def _windows(texts: DataFrame) -> DataFrame:
     """Two rows per window of `width` tokens, keyed by its template and by its words.
 
-    The second finds copies whose case was changed, which hides what their names are.
+    The second finds copies whose case was changed, which hides what their names are. Each token
+    is hashed once, so that a window only has to hash numbers.
     """
     form = F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("template"))
     return (
         texts.where(F.size("words") >= F.col("width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)))
         .withColumn("verbatim", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("key", F.xxhash64("verbatim", F.slice(form, "start", "width")))
+        .withColumn("hashes", F.transform(form, lambda token: F.xxhash64(token)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1)))
+        .withColumn("key", F.xxhash64("verbatim", F.slice("hashes", "start", "width")))
     )
 
 
@@ -87,7 +87,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
 
     A window that many items share therefore joins a document once, not once per item.
     """
-    items = benchmark.select("item_id", canonical_forms(F.col("text")))
+    items = canonical_forms(benchmark.select("item_id", "text"))
     items = items.where(F.size("words") >= min_item_tokens).withColumns(
         {"width": F.least(F.size("words"), F.lit(window)), "item": F.xxhash64("words")}
     )
@@ -146,8 +146,7 @@ def find_matches(
     row_bytes = 128 + 2 * F.octet_length(F.to_json("slots"))
     widths, n_bytes = items.agg(F.collect_set("item_width"), F.sum(row_bytes)).first()
 
-    texts = docs.select("doc_id", variant(), "text")
-    texts = texts.select("doc_id", "variant", canonical_forms(F.col("text")))
+    texts = canonical_forms(docs.select("doc_id", variant(), "text"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths or [window]))))
     found = F.slice("words", "start", "width").alias("found")
     windows = windows.select("doc_id", "variant", "verbatim", "start", "key", found)
