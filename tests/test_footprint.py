@@ -67,3 +67,17 @@ def test_a_backtest_hashes_once_and_equals_separate_fits(odd, hashings):
 def test_a_hashed_training_row_takes_under_900_bytes(scaled):
     with hashed_blocks(scaled, QuadraticHasher()) as blocks:
         assert blocks.toArrow().nbytes < 900 * scaled.count()
+
+
+def test_summing_gradients_takes_less_memory_than_the_rows():
+    draw, n_rows = np.random.default_rng(5), 100_000
+    cells = pair(np.arange(400) // 10, np.arange(400) % 10)
+    entries = (draw.integers(10, size=(40, n_rows)) + 10 * np.c_[:40]).astype(np.uint16)
+    nodes, gradients = np.sort(draw.integers(3, size=n_rows)), draw.integers(1, 99, (2, n_rows))
+    tracemalloc.start()
+    _, totals = histograms.accumulate(cells, entries, nodes, gradients, np.ones(400, bool), 41)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < entries.nbytes
+    expected = [np.bincount((entries + 400 * nodes).ravel(), np.tile(g, 40)) for g in gradients]
+    np.testing.assert_array_equal(totals, expected)
