@@ -81,3 +81,11 @@ def test_summing_gradients_takes_less_memory_than_the_rows():
     assert peak < entries.nbytes
     expected = [np.bincount((entries + 400 * nodes).ravel(), np.tile(g, 40)) for g in gradients]
     np.testing.assert_array_equal(totals, expected)
+
+
+def test_all_penalties_share_one_encoding_and_nothing_else_is_kept(spark, scaled, hashings):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before, hasher = set(kept()), QuadraticHasher(NARROW, 64)
+    search = logistic.search_penalties(scaled, scaled, [0.01, 1.0], hasher=hasher)
+    assert hashings == [hasher] and set(kept()) <= before
+    assert search.best.penalty == 0.01
