@@ -89,3 +89,10 @@ def test_all_penalties_share_one_encoding_and_nothing_else_is_kept(spark, scaled
     search = logistic.search_penalties(scaled, scaled, [0.01, 1.0], hasher=hasher)
     assert hashings == [hasher] and set(kept()) <= before
     assert search.best.penalty == 0.01
+
+
+def test_hash_sizes_that_divide_another_share_its_encoding(scaled, hashings):
+    together = logistic.sweep_hash_sizes(scaled, scaled, [16, 1 << 17], 0.1, NARROW).collect()
+    assert [hasher.n_buckets for hasher in hashings] == [1 << 17] * 2
+    alone = logistic.sweep_hash_sizes(scaled, scaled, [16], 0.1, NARROW).collect()
+    np.testing.assert_allclose(together[:2], alone)
