@@ -96,3 +96,13 @@ def test_hash_sizes_that_divide_another_share_its_encoding(scaled, hashings):
     assert [hasher.n_buckets for hasher in hashings] == [1 << 17] * 2
     alone = logistic.sweep_hash_sizes(scaled, scaled, [16], 0.1, NARROW).collect()
     np.testing.assert_allclose(together[:2], alone)
+
+
+def test_a_fit_over_many_tasks_equals_that_of_one(scaled, monkeypatch):
+    hasher = QuadraticHasher(NARROW)
+    alone = logistic.fit_logistic(scaled, hasher, penalty=10.0)
+    monkeypatch.setattr(sums, "MIN_ROWS_PER_TASK", 150)
+    monkeypatch.setattr(sums, "COLLECTED_BYTES", 0)
+    spread = logistic.fit_logistic(scaled.repartition(5), hasher, penalty=10.0)
+    assert alone.weights.any()
+    np.testing.assert_allclose(spread.weights, alone.weights, atol=1e-10)
