@@ -106,3 +106,13 @@ def test_a_fit_over_many_tasks_equals_that_of_one(scaled, monkeypatch):
     spread = logistic.fit_logistic(scaled.repartition(5), hasher, penalty=10.0)
     assert alone.weights.any()
     np.testing.assert_allclose(spread.weights, alone.weights, atol=1e-10)
+
+
+def test_digests_of_whole_arrays_equal_those_of_hashlib():
+    draw = np.random.default_rng(7)
+    # Made-up tokens of every length around the end of the first block.
+    tokens = [draw.bytes(length) for length in [*range(130), *draw.integers(24, size=40_000)]]
+    for start, end in [(0, None), (0, 1), (9, 17), (56, 130)]:
+        high, low = hashing.md5_digests(pa.array(tokens, pa.large_binary())[start:end]).tolist()
+        expected = [hashlib.md5(token).hexdigest() for token in tokens[start:end]]
+        assert [f"{a:016x}{b:016x}" for a, b in zip(high, low)] == expected
