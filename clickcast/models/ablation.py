@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.terms import quoted
@@ -14,16 +15,38 @@ from clickcast.runtime import local_table
 ABLATION_SCHEMA = "feature string, n_blanked bigint, base_logloss double, blanked_logloss double"
 
 
+class BlankedMargins(NamedTuple):
+    """An array of a row's margin without each of `features` and last with all, and their loss."""
+
+    margins: Column
+    features: Sequence[str]
+    loss: Callable[[Column], Column]
+
+    def changes(self, rows: DataFrame) -> dict[str, float]:
+        """How much the summed loss of the rows rises without each feature."""
+        margins, n_features = F.col("_margins"), len(self.features)
+        variants = (
+            rows.withColumn("_margins", self.margins)
+            .withColumn("_base_loss", self.loss(margins[n_features]))
+            .select("*", F.posexplode_outer(margins).alias("_blank", "_margin"))
+        )
+        change = self.loss(F.col("_margin")) - F.col("_base_loss")
+        sums = variants.groupBy("_blank").agg(F.sum(change)).collect()
+        return {self.features[place]: total for place, total in sums if place < n_features}
+
+
 def feature_ablation(
     rows: DataFrame,
     with_loss: Callable[[DataFrame], DataFrame],
     used: Collection[str] | None = None,
     layout: Layout = CLICK_LOG,
+    blanked: BlankedMargins | None = None,
 ) -> DataFrame:
     """Per feature: the rows that have it, and the mean loss with it and with it blanked in all.
 
     `with_loss` adds a column `loss` to rows, and `used` names the features that it depends on. A
-    row is scored again only for such features that it has, and only sums are shuffled.
+    row is scored again only for such features that it has, and only sums are shuffled. A model
+    that can give all `blanked` margins of a row at once spares these copies of the row.
     """
 
     def present(name: str) -> str:
@@ -37,7 +60,9 @@ def feature_ablation(
     choices = ", ".join(f"if({present(name)}, {k}, null)" for name, k in ids.items())
     blanks = {name: F.expr(f"if(_blank = {k}, null, {quoted(name)})") for name, k in ids.items()}
     changes = {}
-    if ids:
+    if blanked:
+        changes = {ids[name]: total for name, total in blanked.changes(rows).items() if name in ids}
+    elif ids:
         variants = scored.withColumn("_blank", F.expr(f"explode(array_compact(array({choices})))"))
         by_blank = with_loss(variants.withColumns(blanks)).groupBy("_blank")
         changes = dict(by_blank.agg(F.sum(F.col("loss") - F.col("base_loss"))).collect())

@@ -83,6 +83,32 @@ def test_summing_gradients_takes_less_memory_than_the_rows():
     np.testing.assert_array_equal(totals, expected)
 
 
+def test_blanked_margins_equal_scoring_each_blanked_row(spark, odd):
+    # Made-up rows whose tokens coincide, such as "1" under id 39 and "" under id 139.
+    made_up = np.random.default_rng(2).choice(["", "", "1", "2", "3"], (30, 26)).tolist()
+    rows, schema = read_rows(odd.folder, "impressions")[:30], odd.read("impressions").schema
+    rows += [row | dict(zip(CLICK_LOG.categories, texts)) for row, texts in zip(rows, made_up)]
+    scaler, models = Scaler.fit(odd.read("impressions")), SavedModels.load(spark, odd.folder)
+    dense = spark.range(models.hasher.size).selectExpr("id as slot", "sin(id) as weight")
+    name = models.models.first().model_name
+    model = SavedModels(models.models, dense.withColumn("model_name", F.lit(name))).only(name)
+    trees = Ensemble.from_table(odd.read("tree_nodes"))
+
+    def table(blanks):
+        copies = [row | blank for row in rows for blank in [*({b: None} for b in blanks), {}]]
+        return spark.createDataFrame(copies, schema).coalesce(1)
+
+    def column(frame):
+        return np.ravel(frame.toArrow().columns[-1].to_pylist())
+
+    expected = model.score(table(CLICK_LOG.features), scaler, []).select("margin")
+    found = table([]).select(model.blanked_margins(scaler))
+    np.testing.assert_allclose(column(found), column(expected), atol=1e-9)
+    expected = table(trees.features).select(trees.margin())
+    found = table([]).select(trees.blanked_margins())
+    np.testing.assert_allclose(column(found), column(expected), atol=1e-12)
+
+
 def test_all_penalties_share_one_encoding_and_nothing_else_is_kept(spark, scaled, hashings):
     kept = spark.sparkContext._jsc.getPersistentRDDs
     before, hasher = set(kept()), QuadraticHasher(NARROW, 64)
