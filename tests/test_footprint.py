@@ -134,6 +134,34 @@ def test_a_fit_over_many_tasks_equals_that_of_one(scaled, monkeypatch):
     np.testing.assert_allclose(spread.weights, alone.weights, atol=1e-10)
 
 
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The number of rows in every version of a scratch table."""
+    counts, replace = [], ScratchTable.replace
+
+    def counted(*arguments, **options):
+        rows = replace(*arguments, **options)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(ScratchTable, "replace", counted)
+    return counts
+
+
+def assert_three_steps_are_right(odd) -> None:
+    params = descent.DescentParams(n_steps=3, step_size=0.3)
+    table = descent.fit_by_descent(odd.read("impressions"), ["row_id"], params).to_table()
+    weights = {(row.feature_id, row.value): row.weight for row in table.collect()}
+    expected = brute_force.descend(read_rows(odd.folder, "impressions"), 3, step_size=0.3)
+    assert weights == pytest.approx(expected, abs=1e-10)
+
+
+def test_weights_travel_as_one_row_per_block_and_shard(spark, odd, cluster_sized, stored_rows):
+    assert_three_steps_are_right(odd)
+    n_tasks = spark.sparkContext.defaultParallelism
+    assert stored_rows == [n_tasks * (n_tasks + 1)] * 3
+
+
 def test_digests_of_whole_arrays_equal_those_of_hashlib():
     draw = np.random.default_rng(7)
     # Made-up tokens of every length around the end of the first block.
