@@ -162,6 +162,12 @@ def test_weights_travel_as_one_row_per_block_and_shard(spark, odd, cluster_sized
     assert stored_rows == [n_tasks * (n_tasks + 1)] * 3
 
 
+def test_many_weights_are_not_collected_even_if_they_fit_a_broadcast(odd, monkeypatch):
+    monkeypatch.setattr(descent, "MAX_STEP_BYTES", 100 * sums.SUM_BYTES)
+    monkeypatch.setattr(descent, "sum_vector", lambda *_: pytest.fail("a gradient was collected"))
+    assert_three_steps_are_right(odd)
+
+
 def test_digests_of_whole_arrays_equal_those_of_hashlib():
     draw = np.random.default_rng(7)
     # Made-up tokens of every length around the end of the first block.
