@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.functions.tokens import digest_bucket, token
+from clickcast.functions.digests import digest_buckets, md5_digests
+from clickcast.functions.tokens import check_bucket_count, digest_bucket, level, token
+from clickcast.functions.vectors import from_blob
 from clickcast.layout import CLICK_LOG, Layout
-from clickcast.operators.reshaping import (
-    crossed_values,
-    feature_values,
-    name_features,
-    stack,
-    union_all,
-)
+from clickcast.operators.hashing import FEATURES_AT_ONCE, Recipe, batch_tokens, token_recipes
+from clickcast.operators.reshaping import feature_values, name_features, stack, union_all
 from clickcast.operators.vocabulary import PAIR, count_values
-from clickcast.runtime import local_table
+from clickcast.runtime import freed_shuffles, local_table, materialize, small_batches
+
+# Tokens, with their repeats, that are shuffled together and that are made distinct together.
+PASS_TOKENS, SHARD_TOKENS = 1 << 26, 1 << 20
+# A task drops the repeats within this many batches of rows before it sends their tokens.
+BATCHES_AT_ONCE = 6
+LOADS_SCHEMA = "n_buckets int, bucket int, count bigint"
 
 
 def with_every_key(rows: DataFrame, name: str, keys: Iterable[int]) -> DataFrame:
@@ -94,24 +101,73 @@ def level_buckets(
     )
 
 
+def _bucket_loads(
+    texts: DataFrame, n_rows: int, recipes: Sequence[Recipe], bucket_counts: Sequence[int]
+) -> DataFrame:
+    """The `count` of the recipes' distinct tokens in each (n_buckets, bucket).
+
+    Tokens travel end to end in one value per shard. The low bits of the digest choose the shard,
+    so under a power of two each shard reaches only a few buckets.
+    """
+    n_shards = 1 << (n_rows * len(recipes) // SHARD_TOKENS).bit_length()
+
+    def cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(offsets), data]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+    def by_shard(tokens: pa.Array) -> pa.RecordBatch:
+        shards = digest_buckets(md5_digests(tokens), n_shards).astype(np.min_scalar_type(n_shards))
+        _, offsets, data = tokens.take(np.argsort(shards, kind="stable")).buffers()
+        offsets, sizes = np.frombuffer(offsets, np.int64, len(tokens) + 1), np.bincount(shards)
+        starts, lengths = np.r_[0, np.cumsum(sizes[sizes > 0])], np.diff(offsets).astype(np.int32)
+        parts = cut(data, offsets[starts]), cut(pa.py_buffer(lengths), lengths.itemsize * starts)
+        columns = [np.flatnonzero(sizes), *(part.cast(pa.binary()) for part in parts)]
+        return pa.record_batch(columns, ["shard", "tokens", "lengths"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_AT_ONCE):
+            found = batch_tokens(pa.concat_batches(some).to_struct_array(), recipes)
+            for group in batched(found, FEATURES_AT_ONCE):
+                yield by_shard(pa.concat_arrays([tokens for tokens, _ in group]))
+
+    def count(shard: pa.Table) -> pa.Table:
+        data = pa.py_buffer(b"".join(shard["tokens"].to_pylist()))
+        lengths = np.concatenate([from_blob(part, np.int32) for part in shard["lengths"]])
+        digests = md5_digests(cut(data, np.r_[0, np.cumsum(lengths)]).unique())
+        loads = []
+        for n in bucket_counts:
+            buckets, counts = np.unique(digest_buckets(digests, n), return_counts=True)
+            loads.append([np.full(len(buckets), n, np.int32), buckets.astype(np.int32), counts])
+        return pa.concat_tables(pa.table(own, ["n_buckets", "bucket", "count"]) for own in loads)
+
+    return (
+        texts.mapInArrow(send, "shard bigint, tokens binary, lengths binary")
+        .groupBy("shard")
+        .applyInArrow(count, LOADS_SCHEMA)
+        .groupBy("n_buckets", "bucket")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def collision_report(
     rows: DataFrame, bucket_counts: Sequence[int], layout: Layout = CLICK_LOG
 ) -> DataFrame:
     """How many distinct category and cross tokens share a bucket under each bucket count.
 
-    Tokens are made distinct first, so that each is hashed once for all the counts.
+    Tokens are compared by their text. Equal ones end in the same digit of a feature id, so a large
+    table is counted in passes over these digits, which divides the shuffle space needed at once.
     """
-    digests = (
-        crossed_values(rows, layout)
-        .select(token(F.col("value"), F.col("feature_id")).alias("token"))
-        .distinct()
-        .select(F.md5("token").alias("digest"))
-    )
-    placements = [
-        F.struct(F.lit(n).alias("n_buckets"), digest_bucket(F.col("digest"), n).alias("bucket"))
-        for n in bucket_counts
-    ]
-    loads = digests.select(F.inline(F.array(*placements))).groupBy("n_buckets", "bucket").count()
+    for n in bucket_counts:
+        check_bucket_count(n)
+    spark, n_rows, recipes = rows.sparkSession, rows.count(), token_recipes(layout)
+    texts = rows.select(*(level(name).alias(name) for name in layout.categories))
+    n_passes = min(math.ceil(n_rows * len(recipes) / PASS_TOKENS), 10) if bucket_counts else 0
+    parts = [local_table(spark, [], LOADS_SCHEMA)]
+    with freed_shuffles(spark), small_batches(spark):
+        for pass_no in range(n_passes):
+            if own := [(k, names) for k, names in recipes if k % 10 % n_passes == pass_no]:
+                parts.append(materialize(_bucket_loads(texts, n_rows, own, bucket_counts)))
+    loads = union_all(parts).groupBy("n_buckets", "bucket").agg(F.sum("count").alias("count"))
     load = F.col("count")
     return (
         with_every_key(loads, "n_buckets", bucket_counts)

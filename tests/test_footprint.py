@@ -176,3 +176,21 @@ def test_digests_of_whole_arrays_equal_those_of_hashlib():
         high, low = hashing.md5_digests(pa.array(tokens, pa.large_binary())[start:end]).tolist()
         expected = [hashlib.md5(token).hexdigest() for token in tokens[start:end]]
         assert [f"{a:016x}{b:016x}" for a, b in zip(high, low)] == expected
+
+
+def test_collisions_are_exact_over_many_passes_and_shards(spark, monkeypatch):
+    # Made-up levels that give equal tokens under different features and different pairs.
+    records = np.random.default_rng(4).choice(["", "1", "11", "2", "é"], (40, 26)).tolist()
+    rows = local_table(spark, records, ", ".join(f"{c} string" for c in CLICK_LOG.categories))
+    tokens = set()
+    for row in (dict(zip(CLICK_LOG.categories, record)) for record in records):
+        tokens |= {f"{row[name]}{k}" for name, k in CLICK_LOG.category_ids.items()}
+        tokens |= {f"{row[a]}{row[b]}{k}" for k, (a, b) in CLICK_LOG.crosses.items()}
+    expected = []
+    for n in (2048, 5003):
+        loads = np.bincount([int(hashlib.md5(t.encode()).hexdigest(), 16) % n for t in tokens])
+        expected.append((n, len(tokens), (loads > 0).sum(), loads[loads > 1].sum(), loads.max()))
+    monkeypatch.setattr(profiling, "PASS_TOKENS", 6000)
+    monkeypatch.setattr(profiling, "SHARD_TOKENS", 500)
+    report = profiling.collision_report(rows.repartition(3), [2048, 5003])
+    assert sorted(report.collect()) == expected
