@@ -194,3 +194,13 @@ def test_collisions_are_exact_over_many_passes_and_shards(spark, monkeypatch):
     monkeypatch.setattr(profiling, "SHARD_TOKENS", 500)
     report = profiling.collision_report(rows.repartition(3), [2048, 5003])
     assert sorted(report.collect()) == expected
+
+
+def test_refitting_keeps_blocks_and_is_the_same_however_often(odd, monkeypatch, stored_rows):
+    trees, rows = Ensemble.from_table(odd.read("tree_nodes")), odd.read("impressions").coalesce(1)
+    plain = training.refit_leaves(trees, rows)
+    assert set(stored_rows) == {1}
+    monkeypatch.setattr(training, "TREES_PER_STORE", 2)
+    pieced = training.refit_leaves(trees, rows)
+    assert len(trees.rounds) > 2
+    assert (pieced.ensemble.nodes, pieced.n_rows) == (plain.ensemble.nodes, plain.n_rows)
