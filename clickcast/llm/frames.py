@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.runtime import session_setting, shared_folder, shuffle_partitions
+from clickcast.runtime import freed_shuffles, shared_folder, shuffle_partitions
 from clickcast.sources.files import Files
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # In the JVM this excludes just those characters, and it matches faster than a list of them.
 WORD = r"\S+"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -85,7 +84,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            with freed_shuffles(spark):
                 # Small row groups keep the writers' buffers small.
                 rows.write.option("parquet.block.size", 16 << 20).parquet(path)
             return spark.read.schema(rows.schema).parquet(path)

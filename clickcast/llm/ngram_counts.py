@@ -35,6 +35,7 @@ from clickcast.llm.ngram_layout import (
     padded_tokens,
     shard_name,
 )
+from clickcast.runtime import small_batches
 
 # A table's tallies are its entries, their adjusted and raw totals, and those counted 1 to 4 times.
 TALLIES, N_TALLIES = "tallies", 7
@@ -192,8 +193,9 @@ def count_ngrams(
             kind, length, number = (shard[name][0].as_py() for name in ("kind", "length", "shard"))
             if kind == TALLIES or kind == GRAMS and length < min_length:
                 return shard
-            rows = _store(layout, folder, number, Entries.of_parts(layout, shard))
-            return pa.Table.from_batches(rows, PARTS)
+            entries = Entries.of_parts(layout, shard)
+            pa.default_memory_pool().release_unused()
+            return pa.Table.from_batches(_store(layout, folder, number, entries), PARTS)
 
         return parts.groupBy("kind", "length", "shard").applyInArrow(finish, parts.schema)
 
@@ -202,12 +204,13 @@ def count_ngrams(
             tallies = from_blobs(batch["counts"], np.int64)[0].reshape(-1, N_TALLIES)
             np.add.at(sums, batch["length"].to_numpy() - 1, tallies)
 
-    with scratch_tables(texts.sparkSession, "ngrams") as store:
+    with small_batches(texts.sparkSession), scratch_tables(texts.sparkSession, "ngrams") as store:
         single_words = []
         for number in range(n_passes):
             parts = _longest(texts, layout, order, passes == number)
             for _ in range(order - 1):
                 parts = store_shards(parts, min_length=2)
             single_words.append(store(parts))
-        tallies = store_shards(reduce(DataFrame.union, single_words), min_length=1)
+        # Two Python steps in one task would double the workers, and each keeps memory when idle.
+        tallies = store(store_shards(reduce(DataFrame.union, single_words), min_length=1))
         return partition_sum(tallies, (order, N_TALLIES), add_tallies).astype(np.int64).tolist()

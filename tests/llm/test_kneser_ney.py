@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from clickcast.llm import ngram_counts
 from clickcast.llm.batches import sort_hashes
 from clickcast.llm.hash_arrays import Shard, write_shard
 from clickcast.llm.kneser_ney import KneserNeyModel, train_kneser_ney
+from clickcast.runtime import BATCH_BYTES_SETTING, SMALL_BATCH_BYTES
 from tests.llm.corpora import ODD_ROWS, table, words_of
 
 START, END = object(), object()
@@ -116,3 +118,17 @@ def test_hashes_that_differ_only_in_their_last_bits_are_sorted_stably():
     order, in_order = sort_hashes(hashes)
     assert np.array_equal(order, np.argsort(hashes, kind="stable"))
     assert np.array_equal(in_order, np.sort(hashes))
+
+
+def test_counting_takes_small_batches_and_one_worker_per_task(spark, tmp_path, monkeypatch):
+    seen, partition_sum = [], ngram_counts.partition_sum
+
+    def watched_sum(rows, *arguments):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        seen.append(("InArrow" in plan, spark.conf.get(BATCH_BYTES_SETTING)))
+        return partition_sum(rows, *arguments)
+
+    monkeypatch.setattr(ngram_counts, "partition_sum", watched_sum)
+    docs = spark.createDataFrame([(1, "a b a")], "doc_id long, text string")
+    assert train_kneser_ney(docs, f"{tmp_path}/model").n_tokens == 4
+    assert seen[-1] == (False, str(SMALL_BATCH_BYTES))
