@@ -39,3 +39,16 @@ def test_frequent_tokens_are_kept_once_and_give_the_plain_gradient(spark):
         _, gradient = Examples(blocks, hasher).solve(lambda f: f(np.r_[np.zeros(n_terms), weights]))
     expected = np.bincount(buckets, counts * errors[rows], hasher.n_buckets) / len(table)
     np.testing.assert_allclose(gradient[n_terms:], expected, atol=1e-12)
+
+
+def test_no_task_reads_the_cached_partitions_of_several_executors(spark, monkeypatch):
+    hasher, n_tasks, add = QuadraticHasher(n_buckets=64), [], examples.sum_vector
+
+    def counted(rows, *arguments):
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return add(rows, *arguments)
+
+    monkeypatch.setattr(examples, "sum_vector", counted)
+    with hashed_blocks(spark.createDataFrame(impressions(5000)).repartition(6), hasher) as blocks:
+        Examples(blocks, hasher).solve(lambda f: f(np.zeros(hasher.size)))
+    assert n_tasks == [6, 6]
