@@ -63,3 +63,12 @@ def test_a_smaller_hash_size_gets_its_deviations_from_the_shared_small_blocks(sp
         assert blocks.toArrow().nbytes < 400 * len(table)
         found = Examples(blocks, small).deviations[CLICK_LOG.n_numeric_terms :]
     np.testing.assert_allclose(found, dense.std(axis=0, ddof=1))
+
+
+def test_cached_partitions_do_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(examples, "PARTITION_ROWS", 100)
+    monkeypatch.setattr(examples, "ROWS_PER_BLOCK", 60)
+    rows = spark.createDataFrame(impressions(450)).coalesce(1)
+    with hashed_blocks(rows, QuadraticHasher(with_crosses=False)) as blocks:
+        placed = blocks.selectExpr("spark_partition_id() as task", "n_rows")
+        assert [n for _, n in placed.groupBy("task").sum("n_rows").collect()] == [90] * 5
