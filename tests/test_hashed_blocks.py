@@ -55,11 +55,12 @@ def test_no_task_reads_the_cached_partitions_of_several_executors(spark, monkeyp
 
 
 def test_a_smaller_hash_size_gets_its_deviations_from_the_shared_small_blocks(spark):
-    table, small = impressions(6000), QuadraticHasher(n_buckets=512)
+    table, small = impressions(12_000), QuadraticHasher(n_buckets=512)
     rows, buckets, counts = token_counts(table, small)
     dense = np.zeros((len(table), small.n_buckets))
     dense[rows, buckets] = counts
-    with hashed_blocks(spark.createDataFrame(table), QuadraticHasher(n_buckets=1 << 19)) as blocks:
+    halves = spark.createDataFrame(table).repartition(2)
+    with hashed_blocks(halves, QuadraticHasher(n_buckets=1 << 19)) as blocks:
         assert blocks.toArrow().nbytes < 400 * len(table)
         found = Examples(blocks, small).deviations[CLICK_LOG.n_numeric_terms :]
     np.testing.assert_allclose(found, dense.std(axis=0, ddof=1))
