@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from clickcast.layout import CLICK_LOG
-from clickcast.models import examples
+from clickcast.layout import CLICK_LOG, Layout
+from clickcast.models import examples, logistic
 from clickcast.models.examples import Examples, hashed_blocks
+from clickcast.models.lockstep import in_lockstep
 from clickcast.operators.hashing import QuadraticHasher
 
+NARROW = Layout(CLICK_LOG.numbers[:1], CLICK_LOG.categories[:3])
+
 
 def impressions(n_rows: int) -> pa.Table:
     """Made-up skewed rows whose tokens can coincide, such as "1" under id 39 and "" under 139."""
@@ -73,3 +77,30 @@ def test_cached_partitions_do_not_grow_with_the_input(spark, monkeypatch):
     with hashed_blocks(rows, QuadraticHasher(with_crosses=False)) as blocks:
         placed = blocks.selectExpr("spark_partition_id() as task", "n_rows")
         assert [n for _, n in placed.groupBy("task").sum("n_rows").collect()] == [90] * 5
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list[tuple[int, ...]]:
+    """The shape of what each pass over hashed blocks sums."""
+    shapes, add = [], examples.sum_vector
+    monkeypatch.setattr(examples, "sum_vector", lambda *a: shapes.append(a[-1]) or add(*a))
+    return shapes
+
+
+def test_a_grid_of_penalties_takes_the_passes_of_its_longest_fit(spark, passes):
+    rows, hasher = spark.createDataFrame(impressions(5000)).coalesce(2), QuadraticHasher(NARROW, 64)
+    search = logistic.search_penalties(rows, rows, [5.0, 50.0, 500.0], hasher=hasher)
+    n_shared, n_alone = len(passes), []
+    for tried in search.candidates:
+        passes.clear()
+        alone = logistic.fit_logistic(rows, hasher, tried.penalty)
+        n_alone.append(len(passes))
+        np.testing.assert_allclose(tried.model.weights, alone.weights, atol=1e-12)
+        assert tried[-2:] == pytest.approx(alone.evaluate(rows), rel=1e-10)
+    assert n_shared == max(n_alone)
+
+
+def test_a_failed_pass_ends_all_fits_that_wait_for_it():
+    fits = [lambda ask: ask(1), lambda ask: ask(ask(2) - 0.5), lambda ask: ask(ask(3))]
+    with pytest.raises(ZeroDivisionError):
+        in_lockstep(fits, lambda numbers: [1 / number for number in numbers])
