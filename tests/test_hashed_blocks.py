@@ -104,3 +104,13 @@ def test_a_failed_pass_ends_all_fits_that_wait_for_it():
     fits = [lambda ask: ask(1), lambda ask: ask(ask(2) - 0.5), lambda ask: ask(ask(3))]
     with pytest.raises(ZeroDivisionError):
         in_lockstep(fits, lambda numbers: [1 / number for number in numbers])
+
+
+def test_hash_sizes_share_their_passes_and_one_scoring(spark, passes, monkeypatch):
+    rows, scorings = spark.createDataFrame(impressions(5000)).coalesce(2), []
+    score = logistic.with_products
+    monkeypatch.setattr(logistic, "with_products", lambda *a: scorings.append(1) or score(*a))
+    first, *_ = logistic.sweep_hash_sizes(rows, rows, [8, 32, 64], 50.0, NARROW).collect()
+    assert len(scorings) == 2 and (3, QuadraticHasher(NARROW, 64).size + 1) in passes
+    _, loss = logistic.fit_logistic(rows, QuadraticHasher(NARROW, 8), 50.0).evaluate(rows)
+    assert first.valid_logloss == pytest.approx(loss, rel=1e-10)
