@@ -10,6 +10,7 @@ from clickcast.layout import CLICK_LOG, Layout
 from clickcast.models import examples, logistic
 from clickcast.models.examples import Examples, hashed_blocks
 from clickcast.models.lockstep import in_lockstep
+from clickcast.models.token_tables import TokenTables
 from clickcast.operators.hashing import QuadraticHasher
 
 NARROW = Layout(CLICK_LOG.numbers[:1], CLICK_LOG.categories[:3])
@@ -114,3 +115,16 @@ def test_hash_sizes_share_their_passes_and_one_scoring(spark, passes, monkeypatc
     assert len(scorings) == 2 and (3, QuadraticHasher(NARROW, 64).size + 1) in passes
     _, loss = logistic.fit_logistic(rows, QuadraticHasher(NARROW, 8), 50.0).evaluate(rows)
     assert first.valid_logloss == pytest.approx(loss, rel=1e-10)
+
+
+@pytest.mark.parametrize("n_buckets", [3, 2048])
+def test_moments_are_exact_without_sorting_the_tokens_of_many_rows(n_buckets, monkeypatch):
+    table, hasher = impressions(600), QuadraticHasher(n_buckets=n_buckets)
+    _, buckets, counts = token_counts(table, hasher)
+    tokens = TokenTables.of(table.to_struct_array().combine_chunks(), hasher)
+    totals, sizes, sort = np.zeros((2, n_buckets)), [], np.sort
+    monkeypatch.setattr(np, "sort", lambda a, **options: sizes.append(a.size) or sort(a, **options))
+    tokens.add_moments(totals)
+    expected = [np.bincount(buckets, counts**power, n_buckets) for power in (1, 2)]
+    np.testing.assert_array_equal(totals, expected)
+    assert tokens.repeats.size and max(sizes) <= tokens.repeats.shape[1]
