@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from clickcast.layout import CLICK_LOG, Layout
-from clickcast.models import examples, logistic
+from clickcast.models import examples, linear_products, logistic
 from clickcast.models.examples import Examples, hashed_blocks
 from clickcast.models.lockstep import in_lockstep
 from clickcast.models.token_tables import TokenTables
 from clickcast.operators.hashing import QuadraticHasher
+from clickcast.runtime import session_setting
 
 NARROW = Layout(CLICK_LOG.numbers[:1], CLICK_LOG.categories[:3])
 
@@ -128,3 +129,17 @@ def test_moments_are_exact_without_sorting_the_tokens_of_many_rows(n_buckets, mo
     expected = [np.bincount(buckets, counts**power, n_buckets) for power in (1, 2)]
     np.testing.assert_array_equal(totals, expected)
     assert tokens.repeats.size and max(sizes) <= tokens.repeats.shape[1]
+
+
+def test_predictions_form_no_vectors_and_equal_those_of_the_plain_ones(spark, monkeypatch):
+    table, hasher, n_terms = impressions(700), QuadraticHasher(), CLICK_LOG.n_numeric_terms
+    rows, buckets, counts = token_counts(table, hasher)
+    weights = np.sin(np.arange(hasher.size)) / np.where(np.arange(hasher.size) < n_terms, 1e7, 20)
+    margins = np.bincount(rows, counts * weights[n_terms + buckets])
+    margins += hasher.numeric_terms(table.to_struct_array().combine_chunks()) @ weights[:n_terms]
+    monkeypatch.delattr(QuadraticHasher, "vector")
+    monkeypatch.setattr(linear_products, "SCORED_TOGETHER", 250)
+    scored = logistic.HashedModel(hasher, weights).predict(spark.createDataFrame(table).coalesce(1))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "100"):
+        predicted = scored.toArrow()["predicted"]
+    np.testing.assert_allclose(predicted, 1 / (1 + np.exp(-margins)), rtol=1e-12)
